@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import DELAY_MS, WINDOW_MS
+from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, window_totals, with_window
 from tallystream.plans.common import backfill_orders, messages, stamped_orders
@@ -47,21 +47,24 @@ def closed_window_totals(spark: SparkSession, data_dir: str, now=None, delay_ms:
     return totals.where(closed(F.col("windowEnd"), overall, delay_ms)).select(*TOTAL_COLUMNS)
 
 
-JUDGED_COLUMNS = ["msg_ts", "msg_partition", "msg_offset", "country", "amount", "event_ms"]
+JUDGED_COLUMNS = ["country", "amount", "event_ms"]
 
 
-def judged_orders(orders: DataFrame, delay_ms: int = DELAY_MS, extra: tuple = ()) -> DataFrame:
+def judged_orders(
+    orders: DataFrame, delay_ms: int = DELAY_MS, extra: tuple = (), order_cols=ARRIVAL_ORDER
+) -> DataFrame:
     """Orders with ``max_before``, ``max_seen`` and ``late`` in arrival order.
 
     Only the arrival key, the fields the totals need and ``extra`` columns cross
     the range shuffle; the message text stays behind.
     """
-    slim = orders.select(*JUDGED_COLUMNS, *[c for c in extra if c not in JUDGED_COLUMNS])
-    return with_late(with_arrival_max(slim), delay_ms)
+    keep = [*order_cols, *JUDGED_COLUMNS]
+    slim = orders.select(*keep, *[c for c in extra if c not in keep])
+    return with_late(with_arrival_max(slim, order_cols), delay_ms)
 
 
-def _on_time_with_max(orders: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    judged = judged_orders(orders, delay_ms)
+def _on_time_with_max(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER) -> DataFrame:
+    judged = judged_orders(orders, delay_ms, order_cols=order_cols)
     # The overall maximum comes from every message, late ones included.
     kept = judged.withColumn("_kept_amount", F.when(~F.col("late"), F.col("amount")))
     return (
@@ -91,9 +94,13 @@ def _emitted(groups: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     return groups.where(_kept_count_expr() & closed(F.col("windowEnd"), overall, delay_ms))
 
 
-def emitted_totals(orders: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """What the job emits for ``orders``: on-time totals of closed windows, with message text."""
-    return encode_totals(_emitted(_on_time_with_max(orders, delay_ms), delay_ms).select(*TOTAL_COLUMNS))
+def emitted_totals(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER) -> DataFrame:
+    """What the job emits for ``orders``: on-time totals of closed windows, with message text.
+
+    ``order_cols`` name the arrival order of ``orders``.
+    """
+    groups = _on_time_with_max(orders, delay_ms, order_cols)
+    return encode_totals(_emitted(groups, delay_ms).select(*TOTAL_COLUMNS))
 
 
 def order_totals_batch(spark: SparkSession, data_dir: str, now=None) -> DataFrame:

@@ -1,0 +1,50 @@
+"""A keyed table kept current by a stream: versioned snapshots, one per micro-batch.
+
+Each micro-batch writes a complete new version ``v=<batch id>`` of the table,
+built from the previous committed version and the batch's changed keys.  A
+re-run of a batch after a failure rewrites the same version from the same
+inputs, so the table is exactly-once without a transactional table format.
+Readers take the highest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version, or an empty table."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+
+
+def read_before(spark: SparkSession, root: str, version: int, schema) -> DataFrame:
+    """The newest committed version older than ``version``, or an empty table."""
+    older = [v for v in committed_versions(spark, root) if v < version]
+    if not older:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, older[-1]))
