@@ -1,0 +1,58 @@
+"""Order-independent sums of amounts.
+
+Floating-point addition is not associative, so a distributed sum of doubles can
+differ in the last digits from run to run.  When every amount of a group is a
+decimal with at most 10 fraction digits (as order amounts are), they are
+added exactly as DECIMAL(38, 10) and the exact total is rounded once to a
+double: the result is the same for any row order or partitioning.  Otherwise
+(NaN, infinities, amounts beyond 10^17 or with more digits) the plain double
+sum is used, which keeps NaN and infinity semantics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EXACT = "decimal(38,10)"
+LIMIT = 1e17
+
+
+def _fits(c: Column) -> Column:
+    dec = c.try_cast(EXACT)
+    return dec.isNotNull() & (dec.cast("double") == c) & (F.abs(c) < F.lit(LIMIT))
+
+
+def exact_sum(c: Column) -> Column:
+    """Aggregate: the sum of ``c``, exact whenever all its values fit DECIMAL(38, 10)."""
+    misfits = F.count(F.when(c.isNotNull() & ~_fits(c), 1))
+    exact = F.try_sum(F.when(_fits(c), c.try_cast(EXACT))).cast("double")
+    return F.when(misfits == 0, F.coalesce(exact, F.sum(c))).otherwise(F.sum(c))
+
+
+def exact_sum_sql(c: str) -> str:
+    """The same rule as SQL text, for statements that restate a job."""
+    fits = (
+        f"(TRY_CAST({c} AS DECIMAL(38,10)) IS NOT NULL AND CAST(TRY_CAST({c} AS DECIMAL(38,10)) AS DOUBLE) = {c}"
+        f" AND abs({c}) < 1e17)"
+    )
+    return (
+        f"(CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {fits}) = 0"
+        f" THEN CAST(sum(CASE WHEN {fits} THEN CAST({c} AS DECIMAL(38,10)) END) AS DOUBLE) ELSE sum({c}) END)"
+    )
+
+
+def exact_parts(c: Column, name: str) -> list[Column]:
+    """Partial aggregates of ``exact_sum`` that can be re-aggregated with ``exact_combine``."""
+    return [
+        F.try_sum(F.when(_fits(c), c.try_cast(EXACT))).alias(f"{name}_dec"),
+        F.count(F.when(c.isNotNull() & ~_fits(c), 1)).alias(f"{name}_misfits"),
+        F.sum(c).alias(f"{name}_dbl"),
+    ]
+
+
+def exact_combine(name: str) -> Column:
+    """Aggregate the partials of ``exact_parts`` into the final sum."""
+    exact = F.try_sum(F.col(f"{name}_dec")).cast("double")
+    plain = F.sum(F.col(f"{name}_dbl"))
+    return F.when(F.sum(f"{name}_misfits") == 0, F.coalesce(exact, plain)).otherwise(plain)

@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 _BLK = "_blk"
 _SEG = "_seg"
@@ -107,7 +107,11 @@ def running_max(
     spark = df.sparkSession
     n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     seg_expr = F.col(segment_col) if segment_col else F.lit(0)
+    # Arrow turns NaN into null on the way back from pandas; carry a flag to restore it.
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     base = df.withColumn(_SEG, seg_expr)
+    for c in floats:
+        base = base.withColumn(f"_nan_{c}", F.isnan(F.col(c)))
     keys = [_SEG] + order_cols
     ranged = base.repartitionByRange(n, *keys).withColumn(_BLK, F.spark_partition_id())
 
@@ -142,8 +146,16 @@ def running_max(
     joined = scanned.join(F.broadcast(carry), on=_BLK, how="left")
     applies = F.col(_SEG) == F.col("_carry_seg")
     carry_col = F.when(applies, F.col("_carry"))
+    restored = [
+        F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast(df.schema[c].dataType))
+        .otherwise(F.col(c))
+        .alias(c)
+        if c in floats
+        else F.col(c)
+        for c in df.columns
+    ]
     return joined.select(
-        *df.columns,
+        *restored,
         F.greatest(F.col(_LB), carry_col).alias(before_col),
         F.greatest(F.col(_LS), carry_col).alias(seen_col),
     )

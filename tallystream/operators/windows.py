@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.functions.sums import exact_sum
+
 from tallystream.config import WINDOW_MS
 from tallystream.functions import json_fields as J
 
@@ -33,7 +35,7 @@ def window_totals(
     return (
         with_window(df, size_ms, ms_col)
         .groupBy("country", "windowStart")
-        .agg(F.sum(amount_col).alias("totalAmount"))
+        .agg(exact_sum(F.col(amount_col)).alias("totalAmount"))
         .select(
             "country",
             "windowStart",
@@ -50,7 +52,7 @@ def stream_window_totals(
     return (
         df.withWatermark("event_time", delay)
         .groupBy(F.col("country"), F.window("event_time", size))
-        .agg(F.sum(amount_col).alias("totalAmount"))
+        .agg(exact_sum(F.col(amount_col)).alias("totalAmount"))
         .select(
             "country",
             F.unix_millis(F.col("window.start")).alias("windowStart"),

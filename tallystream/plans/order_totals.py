@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.functions.sums import exact_sum
+
 from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, window_totals, with_window
@@ -25,7 +27,7 @@ def _totals_with_max(df: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return (
         with_window(df, size_ms)
         .groupBy("country", "windowStart")
-        .agg(F.sum("amount").alias("totalAmount"), F.max("event_ms").alias("_gmax"))
+        .agg(exact_sum(F.col("amount")).alias("totalAmount"), F.max("event_ms").alias("_gmax"))
         .withColumn("windowEnd", F.col("windowStart") + F.lit(size_ms))
     )
 
@@ -71,7 +73,7 @@ def _on_time_with_max(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=AR
         with_window(kept)
         .groupBy("country", "windowStart")
         .agg(
-            F.sum("_kept_amount").alias("totalAmount"),
+            exact_sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
         )
@@ -144,7 +146,7 @@ def window_first_order(spark: SparkSession, data_dir: str, now=None) -> DataFram
         with_window(kept)
         .groupBy("country", "windowStart")
         .agg(
-            F.sum("_kept_amount").alias("totalAmount"),
+            exact_sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
             F.min_by(

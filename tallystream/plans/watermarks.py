@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.sums import exact_combine, exact_parts, exact_sum
+
 from tallystream.config import DELAY_MS, WINDOW_MS
 from tallystream.operators.lateness import late_flag
 from tallystream.operators.windows import window_start
@@ -51,7 +53,7 @@ def late_totals_by_window(spark: SparkSession, data_dir: str, now=None) -> DataF
     """Late orders counted and summed per country and window."""
     late = late_orders(spark, data_dir, now)
     return late.groupBy("country", "windowStart").agg(
-        F.count(F.lit(1)).alias("lateOrders"), F.sum("amount").alias("lateAmount")
+        F.count(F.lit(1)).alias("lateOrders"), exact_sum(F.col("amount")).alias("lateAmount")
     )
 
 
@@ -117,7 +119,7 @@ def lateness_by_delay(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     per_window = rows.groupBy("country", "windowStart").agg(
         F.max("event_ms").alias("_gmax"),
         *[F.count(F.when(F.col(f"_late{d}"), 1)).alias(f"_n{d}") for d in CANDIDATE_DELAYS_S],
-        *[F.sum(F.when(F.col(f"_late{d}"), F.col("amount"))).alias(f"_a{d}") for d in CANDIDATE_DELAYS_S],
+        *[p for d in CANDIDATE_DELAYS_S for p in exact_parts(F.when(F.col(f"_late{d}"), F.col("amount")), f"_a{d}")],
         *[F.count(F.when(~F.col(f"_late{d}"), 1)).alias(f"_k{d}") for d in CANDIDATE_DELAYS_S],
     )
     overall = per_window.select(F.max("_gmax")).scalar()
@@ -131,7 +133,7 @@ def lateness_by_delay(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     )
     summary = per_window.agg(
         *[F.sum(f"_n{d}").alias(f"n{d}") for d in CANDIDATE_DELAYS_S],
-        *[F.sum(f"_a{d}").alias(f"a{d}") for d in CANDIDATE_DELAYS_S],
+        *[exact_combine(f"_a{d}").alias(f"a{d}") for d in CANDIDATE_DELAYS_S],
         *[
             F.count(F.when(F.col(f"_closed{d}"), 1)).alias(f"c{d}")
             for d in CANDIDATE_DELAYS_S
