@@ -54,20 +54,32 @@ def _text(v: str, t: str) -> str:
     return f"(CASE WHEN {t} = 'VARCHAR' THEN {v}->>'$' WHEN {t} IS NULL OR {t} = 'NULL' THEN NULL ELSE CAST({v} AS VARCHAR) END)"
 
 
-def stamped_orders_cte(now_sql: str) -> str:
-    """CTEs ending in ``stamped``: one row per message, decoded and stamped."""
+TOPIC_MESSAGES = "SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, value FROM order_messages"
+TOPIC_RUN_NOW = "SELECT date_trunc('millisecond', timezone('UTC', max(msg_ts))) AS run_now FROM order_messages"
+
+
+def stamped_orders_cte(now_sql: str, messages_sql: str = TOPIC_MESSAGES, run_sql: str = TOPIC_RUN_NOW,
+                       prefix: str = "WITH") -> str:
+    """CTEs ending in ``flagged``: one row per message, decoded, stamped and judged.
+
+    ``messages_sql`` yields (msg_partition, msg_offset, msg_ts, value) with msg_ts
+    in UTC; arrival order is msg_ts, msg_partition, msg_offset.
+    """
     return f"""
-WITH run AS (
-  SELECT date_trunc('millisecond', timezone('UTC', max(msg_ts))) AS run_now FROM order_messages
+{prefix} run AS (
+  {run_sql}
+),
+msgs AS (
+  {messages_sql}
 ),
 src AS (
-  SELECT msg_partition, msg_offset, timezone('UTC', msg_ts) AS msg_ts, value,
+  SELECT msg_partition, msg_offset, msg_ts, value,
     CASE WHEN value IS NULL THEN NULL
          WHEN json_valid(value) THEN value
          ELSE list_filter(
                 [substr(value, 1, i) FOR i IN range(1, length(value) + 1) IF substr(value, i, 1) = '}}'],
                 lambda s: json_valid(s))[1] END AS doc
-  FROM order_messages
+  FROM msgs
 ),
 obj AS (
   SELECT *, COALESCE(doc IS NOT NULL AND json_type(doc) = 'OBJECT'
