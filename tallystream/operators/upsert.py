@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLE_COLUMNS = ["country", "windowStart", "windowEnd", "totalAmount", "emitted_at", "emissions"]
-_ARRIVAL = F.struct(
-    F.col("msg_ts").alias("ts"), F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o")
-)
+
+
+def _arrival():
+    return F.struct(
+        F.col("msg_ts").alias("ts"), F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o")
+    )
 
 
 def latest_per_key(decoded: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def latest_per_key(decoded: DataFrame) -> DataFrame:
         .agg(
             F.max(
                 F.struct(
-                    _ARRIVAL.alias("arrival"),
+                    _arrival().alias("arrival"),
                     F.col("windowEnd").alias("windowEnd"),
                     F.col("totalAmount").alias("totalAmount"),
                 )
