@@ -27,8 +27,12 @@ def _totals_with_max(df: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return (
         with_window(df, size_ms)
         .groupBy("country", "windowStart")
-        .agg(exact_sum(F.col("amount")).alias("totalAmount"), F.max("event_ms").alias("_gmax"))
-        .withColumn("windowEnd", F.col("windowStart") + F.lit(size_ms))
+        .agg(
+            exact_sum(F.col("amount")).alias("totalAmount"),
+            F.max("event_ms").alias("_gmax"),
+            # Computed in the aggregate, so filters on it stay above the grouping.
+            F.max("windowEnd").alias("windowEnd"),
+        )
     )
 
 
@@ -76,8 +80,8 @@ def _on_time_with_max(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=AR
             exact_sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
+            F.max("windowEnd").alias("windowEnd"),
         )
-        .withColumn("windowEnd", F.col("windowStart") + F.lit(WINDOW_MS))
     )
 
 
@@ -153,8 +157,8 @@ def window_first_order(spark: SparkSession, data_dir: str, now=None) -> DataFram
                 F.struct("order_id", "timestamp"),
                 F.when(~F.col("late"), arrival),
             ).alias("_first"),
+            F.max("windowEnd").alias("windowEnd"),
         )
-        .withColumn("windowEnd", F.col("windowStart") + F.lit(WINDOW_MS))
     )
     return _emitted(groups).select(
         "country",

@@ -12,16 +12,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, *key_cols: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Decoding is CPU-bound; a table stored as a single row group would otherwise
+    be decoded by one task.  Large inputs come in many splits and pass through
+    untouched, so no shuffle is added where the scan is already parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *key_cols)
+
+
 def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
     """The input topic as a table: one row per message."""
-    return spark.read.schema(schemas.ORDER_MESSAGE).parquet(path)
+    return spread(spark.read.schema(schemas.ORDER_MESSAGE).parquet(path), "msg_partition", "msg_offset")
 
 
 def read_total_messages(spark: SparkSession, path: str) -> DataFrame:
     """The output topic as a table: one row per emitted total."""
-    return spark.read.schema(schemas.TOTAL_MESSAGE).parquet(path)
+    return spread(spark.read.schema(schemas.TOTAL_MESSAGE).parquet(path), "msg_partition", "msg_offset")
 
 
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """Replay files as a table: one row per text line."""
-    return spark.read.schema(schemas.ORDER_LINE).parquet(path)
+    return spread(spark.read.schema(schemas.ORDER_LINE).parquet(path), "file_path", "line_no")
