@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -66,22 +65,3 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if base:
         return base.rstrip("/") + "/" + name
     return tempfile.mkdtemp(prefix=name + "-")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext has a reliable checkpoint directory and return it."""
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not base:
-        base = tempfile.mkdtemp(prefix="tallystream-ckpt-")
-    sc.setCheckpointDir(base)
-    return base
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
