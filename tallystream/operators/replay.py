@@ -38,27 +38,13 @@ def trimmed(line: Column) -> Column:
 def single_object_text(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, with nothing after its closing brace.
 
-    String literals are blanked out, then the object must close its first
-    bracket only at its very last one.
+    Wrapped in brackets, one value reads as an array of length one; trailing
+    text makes the array unreadable and a second value makes it longer.  The
+    strict variant parse that follows rejects what this structural check lets
+    through (single quotes, bare NaN).
     """
-    no_strings = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
-    brackets = F.regexp_replace(no_strings, r"[^{}\[\]]", "")
-    chars = F.split(brackets, "")
-    step = F.aggregate(
-        chars,
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"), F.lit(0).alias("i")),
-        lambda acc, c: F.struct(
-            (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            F.when(
-                (acc["z"] == 0) & ((acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)) == 0),
-                acc["i"] + 1,
-            )
-            .otherwise(acc["z"])
-            .alias("z"),
-            (acc["i"] + 1).alias("i"),
-        ),
-    )
-    return text.startswith("{") & no_strings.endswith("}") & (step["z"] == F.size(chars))
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(text.startswith("{") & (F.json_array_length(wrapped) == 1), F.lit(False))
 
 
 def source_time(ts_text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystream.config import use_utc
 from tallystream.operators import replay as R
 from tallystream.operators.running import running_max
+from tallystream.sources import kafka
 from tallystream.sources.tables import read_order_lines, table_path
 
 REPLAY_ARRIVAL = ("send_time", "file_path", "line_no")
@@ -27,7 +28,8 @@ def replay_now(classified: DataFrame, now=None) -> Column:
     """
     if now is not None:
         return R.resolve_now(now)
-    return F.date_trunc("millisecond", classified.select(F.max("source_time")).scalar())
+    latest = R.file_status(classified).select(F.max("t_max"))
+    return F.date_trunc("millisecond", latest.scalar())
 
 
 def jsonl_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,21 +76,40 @@ def order_replay(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     )
 
 
+class NothingToReplay(ValueError):
+    """No file holds an order that may be replayed."""
+
+
+def _in_send_order(result: DataFrame) -> DataFrame:
+    if result.isEmpty():
+        raise NothingToReplay("no replayable orders: every file is empty or has a bad line")
+    return result.repartitionByRange(*[F.col(c) for c in REPLAY_ARRIVAL]).sortWithinPartitions(
+        *REPLAY_ARRIVAL
+    )
+
+
 def publish_replay(spark: SparkSession, data_dir: str, output_dir: str, now=None) -> DataFrame:
     """Write the restamped orders as JSON lines, ordered by send time.
 
     Rows are range-partitioned and sorted on the send time, so part files in
     name order hold consecutive time slices; rejected files are reported by
-    ``replay_file_check``.
+    ``replay_file_check``.  Raises ``NothingToReplay`` when there is nothing to send.
     """
     result = order_replay(spark, data_dir, now)
-    (
-        result.repartitionByRange(*[F.col(c) for c in REPLAY_ARRIVAL])
-        .sortWithinPartitions(*REPLAY_ARRIVAL)
-        .select("value")
-        .write.mode("errorifexists")
-        .text(output_dir)
-    )
+    _in_send_order(result).select("value").write.mode("errorifexists").text(output_dir)
+    return result
+
+
+def publish_replay_kafka(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str = kafka.DEFAULT_SERVERS,
+    topic: str = kafka.DEFAULT_INPUT_TOPIC,
+    now=None,
+) -> DataFrame:
+    """Publish the restamped orders to the input topic: unkeyed, acks=all, 3 retries."""
+    result = order_replay(spark, data_dir, now)
+    kafka.write_topic(_in_send_order(result), servers, topic)
     return result
 
 

@@ -98,3 +98,29 @@ def test_send_times_never_decrease(spark, tiny_dir):
         prev = by_file.get(r.file_path)
         assert prev is None or r.send_time >= prev
         by_file[r.file_path] = r.send_time
+
+
+def test_publish_in_send_order_and_reject_empty(spark, scratch):
+    import os
+
+    d = lines_table(spark, scratch, {"a.jsonl": ORDERED})
+    out = os.path.join(scratch, "out")
+    RP.publish_replay(spark, d, out, now="2025-11-20T12:34:56Z")
+    sent = [json.loads(r.value)["timestamp"] for r in spark.read.text(out).collect()]
+    assert len(sent) == 5 and sent == sorted(sent)
+    empty = lines_table(spark, os.path.join(scratch, "empty"), {"b.jsonl": ["", " "]})
+    with pytest.raises(RP.NothingToReplay):
+        RP.publish_replay(spark, empty, os.path.join(scratch, "out2"))
+
+
+def test_json_lines_files_read_with_line_numbers(spark, scratch):
+    import os
+
+    from tallystream.sources.files import read_json_lines_files
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.jsonl"), "w") as fh:
+        fh.write("\n".join(ORDERED) + "\n")
+    got = read_json_lines_files(spark, folder).orderBy("line_no").collect()
+    assert [r.line for r in got[:6]] == ORDERED and got[0].line_no == 1
