@@ -91,6 +91,25 @@ def _scan_partition(order_cols: list[str], value_col: str):
     return scan
 
 
+def block_count(df: DataFrame, input_share: int = 8) -> int:
+    """How many range partitions the scan needs, growing with the input.
+
+    Estimated from the bytes of the input relations: the rows that cross the
+    range shuffle carry only keys and a few fields, taken here as at most one
+    ``input_share``-th of the input, split into advisory-sized blocks.  It never
+    drops below the shuffle partition setting; the carry table is one small row
+    per block.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    jvm = spark.sparkContext._jvm
+    target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.length()))
+    return max(floor, -(-size // (max(target, 1) * input_share)))
+
+
 def running_max(
     df: DataFrame,
     value_col: str,
@@ -104,8 +123,7 @@ def running_max(
 
     Order is ``order_cols`` within ``segment_col`` (one global segment when None).
     """
-    spark = df.sparkSession
-    n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_blocks or block_count(df)
     seg_expr = F.col(segment_col) if segment_col else F.lit(0)
     # Arrow turns NaN into null on the way back from pandas; carry a flag to restore it.
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
