@@ -33,6 +33,7 @@ def late_flag(
 
 
 def with_late(df: DataFrame, delay_ms: int = DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Add ``late`` from ``event_ms`` and ``max_before``."""
     return df.withColumn("late", late_flag(F.col("event_ms"), F.col("max_before"), delay_ms, size_ms))
 
 

@@ -69,12 +69,15 @@ def judged_orders(
     return with_late(with_arrival_max(slim, order_cols), delay_ms)
 
 
-def _on_time_with_max(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER) -> DataFrame:
-    judged = judged_orders(orders, delay_ms, order_cols=order_cols)
+def _on_time_with_max(
+    orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER, size_ms: int = WINDOW_MS
+) -> DataFrame:
+    slim = orders.select(*order_cols, *JUDGED_COLUMNS)
+    judged = with_late(with_arrival_max(slim, order_cols), delay_ms, size_ms)
     # The overall maximum comes from every message, late ones included.
     kept = judged.withColumn("_kept_amount", F.when(~F.col("late"), F.col("amount")))
     return (
-        with_window(kept)
+        with_window(kept, size_ms)
         .groupBy("country", "windowStart")
         .agg(
             exact_sum(F.col("_kept_amount")).alias("totalAmount"),
@@ -100,23 +103,33 @@ def _emitted(groups: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     return groups.where(_kept_count_expr() & closed(F.col("windowEnd"), overall, delay_ms))
 
 
-def emitted_totals(orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER) -> DataFrame:
+def emitted_totals(
+    orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER, size_ms: int = WINDOW_MS
+) -> DataFrame:
     """What the job emits for ``orders``: on-time totals of closed windows, with message text.
 
     ``order_cols`` name the arrival order of ``orders``.
     """
-    groups = _on_time_with_max(orders, delay_ms, order_cols)
+    groups = _on_time_with_max(orders, delay_ms, order_cols, size_ms)
     return encode_totals(_emitted(groups, delay_ms).select(*TOTAL_COLUMNS))
 
 
-def order_totals_batch(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """The aggregation job as one batch run, ending in output messages."""
-    return emitted_totals(stamped_orders(spark, data_dir, now))
+def order_totals_batch(
+    spark: SparkSession, data_dir: str, now=None, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS
+) -> DataFrame:
+    """The aggregation job as one batch run, ending in output messages.
+
+    Settings: ``data_dir`` (input), ``now``, the window size and the watermark delay.
+    """
+    return emitted_totals(stamped_orders(spark, data_dir, now), delay_ms, size_ms=size_ms)
 
 
-def run_order_totals_batch(spark: SparkSession, data_dir: str, output_dir: str, now=None) -> DataFrame:
-    """Run the batch job and write its messages as a JSON-lines folder."""
-    result = order_totals_batch(spark, data_dir, now)
+def run_order_totals_batch(
+    spark: SparkSession, data_dir: str, output_dir: str, now=None,
+    size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
+) -> DataFrame:
+    """Run the batch job and write its messages as a JSON-lines folder (the output)."""
+    result = order_totals_batch(spark, data_dir, now, size_ms, delay_ms)
     result.select("value").write.mode("errorifexists").text(output_dir)
     return result
 

@@ -41,3 +41,15 @@ def test_merge_in_parts_and_again(spark):
     assert as_set(t2) == whole
     t3, _ = merge_latest(t2, o2, msgs)
     assert as_set(t3) == whole
+
+
+def test_run_upsert_twice_is_idempotent(spark, tiny_dir, scratch):
+    import os
+
+    from tallystream.plans import totals
+
+    root = os.path.join(scratch, "keyed")
+    first = sorted(tuple(r) for r in totals.run_totals_upsert(spark, tiny_dir, root).collect())
+    second = sorted(tuple(r) for r in totals.run_totals_upsert(spark, tiny_dir, root).collect())
+    direct = sorted(tuple(r) for r in totals.latest_totals_upsert(spark, tiny_dir).collect())
+    assert first == second == direct
