@@ -1,14 +1,17 @@
-"""A keyed table kept current by a stream: versioned snapshots, one per micro-batch.
-
-Each micro-batch writes a complete new version ``v=<batch id>`` of the table,
-built from the previous committed version and the batch's changed keys.  A
-re-run of a batch after a failure rewrites the same version from the same
-inputs, so the table is exactly-once without a transactional table format.
-Readers take the highest committed version.
+"""A keyed table kept current by batches or a stream: versioned snapshots.
+
+Each merge writes a complete new version of the table into a fresh folder
+``v=<version>-<attempt>``, built from the previous committed version and the
+new messages.  A folder is committed once its ``_SUCCESS`` marker exists.  A
+retried merge writes another attempt folder for the same version from the same
+inputs, so every committed attempt of a version holds the same rows; nothing is
+ever overwritten or deleted.  Readers take the highest committed version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,33 +21,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions and one committed folder for each."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+            out.setdefault(int(name[2:].split("-")[0]), status.getPath().toString())
+    return out
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(committed(spark, root))
 
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version, or an empty table."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+def new_attempt_path(root: str, version: int) -> str:
+    """A fresh folder for one attempt at writing ``version``."""
+    return f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def read_before(spark: SparkSession, root: str, version: int, schema) -> DataFrame:
-    """The newest committed version older than ``version``, or an empty table."""
-    older = [v for v in committed_versions(spark, root) if v < version]
-    if not older:
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    fs, p = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    fs.create(p, False).close()
+
+
+def latest_path(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Folder of the newest committed version (older than ``below`` when given)."""
+    versions = committed(spark, root)
+    keys = [v for v in versions if below is None or v < below]
+    return versions[max(keys)] if keys else None
+
+
+def read_latest(spark: SparkSession, root: str, schema, below: int | None = None, sub: str = "") -> DataFrame:
+    """The newest committed version, or an empty table."""
+    path = latest_path(spark, root, below)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, older[-1]))
+    return spark.read.schema(schema).parquet(path + sub)

@@ -53,10 +53,11 @@ def latest_totals_changes(total_messages: DataFrame) -> DataFrame:
 def _merge_into(table_root: str):
     def merge(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        previous = keyed_table.read_before(spark, table_root, batch_id, TABLE_SCHEMA)
+        previous = keyed_table.read_latest(spark, table_root, TABLE_SCHEMA, below=batch_id)
         kept = previous.join(changes.select("country", "windowStart"), ["country", "windowStart"], "left_anti")
         merged = kept.unionByName(changes.select(*TABLE_SCHEMA.fieldNames()))
-        merged.write.mode("overwrite").parquet(keyed_table.version_path(table_root, batch_id))
+        # A fresh folder per attempt; Spark's own _SUCCESS marks it committed.
+        merged.write.mode("errorifexists").parquet(keyed_table.new_attempt_path(table_root, batch_id))
 
     return merge
 

@@ -19,7 +19,7 @@ def decode_one(spark, value):
     return tuple(r)
 
 
-def test_decode_reference_order(spark):
+def test_decode_plain_order(spark):
     got = decode_one(spark, '{"order_id":"123","timestamp":"2025-06-08T10:00:00Z","country":"US","amount":42.5}')
     assert got == ("123", "2025-06-08T10:00:00Z", "US", 42.5, False)
 

@@ -45,6 +45,7 @@ def test_stream_emits_closed_windows_once(spark, scratch):
 
 
 def test_decoded_stream_restarts_without_repeats(spark, scratch):
+    # The last message is broken text made up for the test.
     values = [order(c, at(m, s), a) for c, m, s, a in SEQUENCE] + ["garbage"]
     src = os.path.join(scratch, "src")
     out = os.path.join(scratch, "out")
@@ -68,7 +69,7 @@ def test_upsert_stream_keeps_latest(spark, scratch):
         '{"country":"DE","windowStart":0,"windowEnd":60000,"totalAmount":1.0}',
         '{"country":"DE","windowStart":0,"windowEnd":60000,"totalAmount":2.0}',
         '{"country":"US","windowStart":0,"windowEnd":60000,"totalAmount":3.0}',
-        '{"country":"DE","windowStart":0,"windowEnd":60000,"tot',
+        '{"country":"DE","windowStart":0,"windowEnd":60000,"tot',  # truncated, made up for the test
     ]
     rows = [(0, i, t0 + dt.timedelta(seconds=i), t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schemas.TOTAL_MESSAGE)

@@ -97,6 +97,7 @@ def test_bad_timestamp_moves_watermark(spark, scratch):
 
 def test_backfill_uses_arrival_time(spark, scratch):
     start = dt.datetime(2025, 6, 8, 10, 0, 0)
+    # "garbage" is a broken message made up for the test.
     values = [order("US", at(0, 10), 10.0), "garbage", order("US", at(0, 20), 2.0), order("DE", at(3, 0), 1.0)]
     write_table(messages(spark, values, start=start, step_ms=20_000), scratch, "order_messages")
     got = rows(OT.backfill_window_totals(spark, scratch), "country", "windowStart", "totalAmount")
