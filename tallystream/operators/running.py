@@ -7,8 +7,8 @@ value among the rows before it in arrival (or file) order.  A plain
 1. Range-partition the rows on ``(segment, order...)``.  Equal keys never
    straddle partitions and partitions are balanced by sampling, even when one
    segment or one time bucket holds much of the data.
-2. Sort each partition and scan it once (vectorized, in an Arrow batch
-   iterator) for the running maximum inside the partition.
+2. Sort each partition and scan it once (vectorized, over Arrow record
+   batches) for the running maximum inside the partition.
 3. Summarise each partition by its first and last segment and the maximum of
    its last segment - one row per partition - and turn that into the carry
    each partition's first segment inherits from earlier partitions.
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _BLK = "_blk"
 _SEG = "_seg"
@@ -33,14 +33,27 @@ _LS = "_local_seen"
 
 
 def _scan_partition(order_cols: list[str], value_col: str):
-    keys = [_SEG] + order_cols
+    """Arrow batch iterator -> the same batches plus the two running-maximum columns.
+
+    Only the segment, order and value columns are read into numpy; every other
+    column passes through as Arrow buffers.  The last key run of each batch is
+    held back and prepended to the next, so rows with equal keys are always
+    finished together.
+    """
+    import pyarrow as pa
+
+    # Everything the task runs is defined in here, so it travels with the closure.
+    seg_name, before_name, seen_name = _SEG, _LB, _LS
+    keys = [seg_name] + order_cols
 
-    def finish(pdf, last_seg, seg_max):
-        """Running max of complete key runs; returns (rows, last segment, its max)."""
-        n = len(pdf)
-        v = pdf[value_col].to_numpy(dtype=np.int64)
-        seg = pdf[_SEG].to_numpy()
-        cols = [pdf[c].to_numpy() for c in keys]
+    def _column(batch, name):
+        return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
+
+    def finish(batch, last_seg, seg_max):
+        n = batch.num_rows
+        v = _column(batch, value_col).astype(np.int64)
+        seg = _column(batch, seg_name)
+        cols = [_column(batch, c) for c in keys]
         same_key = np.ones(n - 1, dtype=bool)
         for col in cols:
             same_key &= col[1:] == col[:-1]
@@ -55,36 +68,41 @@ def _scan_partition(order_cols: list[str], value_col: str):
         run_end = np.r_[run_id[1:] != run_id[:-1], True]
         run_start = np.r_[True, run_id[1:] != run_id[:-1]]
         incl = cm[run_end]
-        before = np.empty(len(incl), dtype=object)
+        before = np.zeros(len(incl), dtype=np.int64)
+        missing = np.zeros(len(incl), dtype=bool)
         before[1:] = incl[:-1]
-        before[0] = None if new_seg[0] else seg_max
-        before[new_seg[run_start]] = None
+        if new_seg[0] or seg_max is None:
+            missing[0] = True
+        else:
+            before[0] = seg_max
+        missing |= new_seg[run_start]
         idx = run_id - 1
-        out = pdf.copy()
-        out[_LB] = pd.array(before[idx], dtype="Int64")
-        out[_LS] = incl[idx].astype(np.int64)
+        out = pa.RecordBatch.from_arrays(
+            list(batch.columns)
+            + [pa.array(before[idx], type=pa.int64(), mask=missing[idx]), pa.array(incl[idx], type=pa.int64())],
+            names=list(batch.schema.names) + [before_name, seen_name],
+        )
         return out, seg[-1], int(incl[-1])
 
     def scan(batches):
         last_seg = seg_max = None
         held = None  # the last key run of the previous batch, which may continue
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
             if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            cols = [pdf[c].to_numpy() for c in keys]
-            tail = np.ones(len(pdf), dtype=bool)
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            cols = [_column(batch, c) for c in keys]
+            tail = np.ones(batch.num_rows, dtype=bool)
             for col in cols:
                 tail &= col == col[-1]
             # Rows equal to the last key form a suffix, because the batch is sorted.
             cut = int(np.argmax(tail))
-            held = pdf.iloc[cut:].reset_index(drop=True)
-            ready = pdf.iloc[:cut].reset_index(drop=True)
-            if len(ready):
-                out, last_seg, seg_max = finish(ready, last_seg, seg_max)
+            held = batch.slice(cut)
+            if cut:
+                out, last_seg, seg_max = finish(batch.slice(0, cut), last_seg, seg_max)
                 yield out
-        if held is not None and len(held):
+        if held is not None and held.num_rows:
             out, _, _ = finish(held, last_seg, seg_max)
             yield out
 
@@ -125,11 +143,7 @@ def running_max(
     """
     n = num_blocks or block_count(df)
     seg_expr = F.col(segment_col) if segment_col else F.lit(0)
-    # Arrow turns NaN into null on the way back from pandas; carry a flag to restore it.
-    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     base = df.withColumn(_SEG, seg_expr)
-    for c in floats:
-        base = base.withColumn(f"_nan_{c}", F.isnan(F.col(c)))
     keys = [_SEG] + order_cols
     ranged = base.repartitionByRange(n, *keys).withColumn(_BLK, F.spark_partition_id())
 
@@ -137,9 +151,7 @@ def running_max(
         ranged.schema.fields
         + [StructField(_LB, LongType(), True), StructField(_LS, LongType(), False)]
     )
-    scanned = ranged.sortWithinPartitions(*keys).mapInPandas(
-        _scan_partition(order_cols, value_col), schema
-    )
+    scanned = ranged.sortWithinPartitions(*keys).mapInArrow(_scan_partition(order_cols, value_col), schema)
     # Per-partition summary: first segment, last segment and the last segment's
     # maximum.  It is read from the scanned rows, so both consumers share one
     # range exchange (the Python map cannot be pruned) and see the same blocks.
@@ -164,16 +176,8 @@ def running_max(
     joined = scanned.join(F.broadcast(carry), on=_BLK, how="left")
     applies = F.col(_SEG) == F.col("_carry_seg")
     carry_col = F.when(applies, F.col("_carry"))
-    restored = [
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast(df.schema[c].dataType))
-        .otherwise(F.col(c))
-        .alias(c)
-        if c in floats
-        else F.col(c)
-        for c in df.columns
-    ]
     return joined.select(
-        *restored,
+        *df.columns,
         F.greatest(F.col(_LB), carry_col).alias(before_col),
         F.greatest(F.col(_LS), carry_col).alias(seen_col),
     )
