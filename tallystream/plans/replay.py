@@ -59,23 +59,30 @@ def replay_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scheduled(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    classified = classified_lines(spark, data_dir)
-    anchor = R.replay_anchor(replay_now(classified, now))
+def _scheduled_from(classified: DataFrame, now_col: Column) -> DataFrame:
+    anchor = R.replay_anchor(now_col)
     orders = R.replayable_orders(classified).select(
         "file_path", "line_no", "source_time", "t_min", "_obj"
     )
     return R.rebase(orders, anchor)
 
 
-def order_replay(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """Orders of replayable files restamped onto the new timeline, in file order."""
-    sched = _scheduled(spark, data_dir, now)
+def _scheduled(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    classified = classified_lines(spark, data_dir)
+    return _scheduled_from(classified, replay_now(classified, now))
+
+
+def _restamped(sched: DataFrame) -> DataFrame:
     return sched.select(
         "file_path", "line_no", "send_time", R.restamp(F.col("_obj"), F.col("send_time")).alias("value")
     )
 
 
+def order_replay(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Orders of replayable files restamped onto the new timeline, in file order."""
+    return _restamped(_scheduled(spark, data_dir, now))
+
+
 class NothingToReplay(ValueError):
     """No file holds an order that may be replayed."""
 
@@ -163,6 +170,6 @@ def replay_then_totals(spark: SparkSession, data_dir: str, now=None) -> DataFram
 
     classified = classified_lines(spark, data_dir)
     now_col = replay_now(classified, now)
-    published = order_replay(spark, data_dir, now_col)
+    published = _restamped(_scheduled_from(classified, now_col))
     orders = with_event_time(decode_orders(published, now_col), now_col)
     return emitted_totals(orders, order_cols=REPLAY_ARRIVAL)
