@@ -42,12 +42,26 @@ def exact_sum_sql(c: str) -> str:
     )
 
 
-def exact_parts(c: Column, name: str) -> list[Column]:
-    """Partial aggregates of ``exact_sum`` that can be re-aggregated with ``exact_combine``."""
+def with_exact_parts(df, c: str):
+    """Add ``_<c>_dec`` and ``_<c>_fits`` once, for many conditional exact sums of ``c``."""
+    return df.withColumn(f"_{c}_dec", F.col(c).try_cast(EXACT)).withColumn(f"_{c}_fits", _fits(F.col(c)))
+
+
+def exact_parts(c: Column, name: str, when: Column | None = None, prepared: str | None = None) -> list[Column]:
+    """Partial aggregates of ``exact_sum`` that can be re-aggregated with ``exact_combine``.
+
+    ``when`` restricts the sum to matching rows; ``prepared`` names a column
+    prepared by ``with_exact_parts``, so its decimal form is computed once.
+    """
+    cond = F.lit(True) if when is None else when
+    if prepared is None:
+        dec, fits = c.try_cast(EXACT), _fits(c)
+    else:
+        dec, fits = F.col(f"_{prepared}_dec"), F.col(f"_{prepared}_fits")
     return [
-        F.try_sum(F.when(_fits(c), c.try_cast(EXACT))).alias(f"{name}_dec"),
-        F.count(F.when(c.isNotNull() & ~_fits(c), 1)).alias(f"{name}_misfits"),
-        F.sum(c).alias(f"{name}_dbl"),
+        F.try_sum(F.when(cond & fits, dec)).alias(f"{name}_dec"),
+        F.count(F.when(cond & c.isNotNull() & ~fits, 1)).alias(f"{name}_misfits"),
+        F.sum(F.when(cond, c)).alias(f"{name}_dbl"),
     ]
 
 

@@ -20,8 +20,9 @@ from tallystream.operators.windows import window_start
 def with_arrival_max(
     df: DataFrame, order_cols=ARRIVAL_ORDER, ms_col: str = "event_ms", num_blocks: int | None = None
 ) -> DataFrame:
-    """Add ``max_before`` and ``max_seen``: the running maximum of ``ms_col`` in arrival order."""
-    return running_max(df, ms_col, list(order_cols), None, "max_before", "max_seen", num_blocks)
+    """Add ``max_before`` and ``max_seen`` (the running maximum of ``ms_col`` in
+    arrival order) and ``overall_max``, the largest value over all rows."""
+    return running_max(df, ms_col, list(order_cols), None, "max_before", "max_seen", num_blocks, "overall_max")
 
 
 def late_flag(

@@ -136,11 +136,16 @@ def running_max(
     before_col: str = "max_before",
     seen_col: str = "max_seen",
     num_blocks: int | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add ``before_col`` (max of strictly earlier keys, null if none) and ``seen_col``.
 
     Order is ``order_cols`` within ``segment_col`` (one global segment when None).
+    With one global segment, ``total_col`` adds the maximum over all rows, read
+    from the block summary, so no second pass is needed for it.
     """
+    if total_col and segment_col:
+        raise ValueError("total_col needs one global segment")
     n = num_blocks or block_count(df)
     seg_expr = F.col(segment_col) if segment_col else F.lit(0)
     base = df.withColumn(_SEG, seg_expr)
@@ -166,10 +171,12 @@ def running_max(
         blocks.withColumn("_run_max", F.max("_last.m").over(run_w))
         .withColumn("_prev_seg", F.lag("_last.s").over(order_w))
         .withColumn("_prev_max", F.lag("_run_max").over(order_w))
+        .withColumn("_total", F.max("_last.m").over(Window.partitionBy()))
         .select(
             _BLK,
             F.col("_first").alias("_carry_seg"),
             F.when(F.col("_prev_seg") == F.col("_first"), F.col("_prev_max")).alias("_carry"),
+            "_total",
         )
     )
 
@@ -180,4 +187,5 @@ def running_max(
         *df.columns,
         F.greatest(F.col(_LB), carry_col).alias(before_col),
         F.greatest(F.col(_LS), carry_col).alias(seen_col),
+        *([F.col("_total").alias(total_col)] if total_col else []),
     )

@@ -83,6 +83,8 @@ def _on_time_with_max(
             exact_sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
+            F.max("overall_max").alias("_overall"),
+            # Computed in the aggregate, so filters on it stay above the grouping.
             F.max("windowEnd").alias("windowEnd"),
         )
     )
@@ -99,8 +101,8 @@ def on_time_window_totals(spark: SparkSession, data_dir: str, now=None) -> DataF
 
 
 def _emitted(groups: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    overall = groups.select(F.max("_gmax")).scalar()
-    return groups.where(_kept_count_expr() & closed(F.col("windowEnd"), overall, delay_ms))
+    # Every group carries the overall maximum from the arrival-order pass.
+    return groups.where(_kept_count_expr() & closed(F.col("windowEnd"), F.col("_overall"), delay_ms))
 
 
 def emitted_totals(
@@ -148,8 +150,7 @@ def run_backfill(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 def open_windows_at_end(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Windows still open when the input ends, with the totals the job never emits."""
     groups = _on_time_with_max(stamped_orders(spark, data_dir, now))
-    overall = groups.select(F.max("_gmax")).scalar()
-    return groups.where(_kept_count_expr() & ~closed(F.col("windowEnd"), overall)).select(
+    return groups.where(_kept_count_expr() & ~closed(F.col("windowEnd"), F.col("_overall"))).select(
         "country", "windowStart", "windowEnd", F.col("totalAmount").alias("pendingAmount")
     )
 
@@ -166,6 +167,7 @@ def window_first_order(spark: SparkSession, data_dir: str, now=None) -> DataFram
             exact_sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
+            F.max("overall_max").alias("_overall"),
             F.min_by(
                 F.struct("order_id", "timestamp"),
                 F.when(~F.col("late"), arrival),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.sums import exact_combine, exact_parts, exact_sum
+from tallystream.functions.sums import exact_combine, exact_parts, exact_sum, with_exact_parts
 
 from tallystream.config import DELAY_MS, WINDOW_MS
 from tallystream.operators.lateness import late_flag
@@ -113,16 +113,23 @@ def lateness_by_delay(spark: SparkSession, data_dir: str, now=None) -> DataFrame
         late_flag(F.col("event_ms"), F.col("max_before"), d * 1000).alias(f"_late{d}")
         for d in CANDIDATE_DELAYS_S
     ]
-    rows = judged.select("country", "amount", "event_ms", *flags).withColumn(
-        "windowStart", window_start(F.col("event_ms"))
+    rows = with_exact_parts(
+        judged.select("country", "amount", "event_ms", "overall_max", *flags).withColumn(
+            "windowStart", window_start(F.col("event_ms"))
+        ),
+        "amount",
     )
     per_window = rows.groupBy("country", "windowStart").agg(
-        F.max("event_ms").alias("_gmax"),
+        F.max("overall_max").alias("_overall"),
         *[F.count(F.when(F.col(f"_late{d}"), 1)).alias(f"_n{d}") for d in CANDIDATE_DELAYS_S],
-        *[p for d in CANDIDATE_DELAYS_S for p in exact_parts(F.when(F.col(f"_late{d}"), F.col("amount")), f"_a{d}")],
+        *[
+            p
+            for d in CANDIDATE_DELAYS_S
+            for p in exact_parts(F.col("amount"), f"_a{d}", when=F.col(f"_late{d}"), prepared="amount")
+        ],
         *[F.count(F.when(~F.col(f"_late{d}"), 1)).alias(f"_k{d}") for d in CANDIDATE_DELAYS_S],
     )
-    overall = per_window.select(F.max("_gmax")).scalar()
+    overall = F.col("_overall")
     end = F.col("windowStart") + F.lit(WINDOW_MS)
     per_window = per_window.select(
         "*",
