@@ -141,6 +141,7 @@ def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Run the backfill and write its messages as a JSON-lines folder."""
     result = backfill_window_totals(spark, data_dir)
     result.select("value").write.mode("errorifexists").text(output_dir)
     return result

@@ -15,6 +15,7 @@ REPLAY_ARRIVAL = ("send_time", "file_path", "line_no")
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the replay files, classified as blank, good or bad (with a reason)."""
     use_utc(spark)
     R.allow_duplicate_keys(spark)
     return R.classify_lines(read_order_lines(spark, table_path(data_dir, "order_lines")))
