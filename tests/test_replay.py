@@ -105,7 +105,10 @@ def test_publish_in_send_order_and_reject_empty(spark, scratch):
     d = lines_table(spark, scratch, {"a.jsonl": ORDERED})
     out = os.path.join(scratch, "out")
     RP.publish_replay(spark, d, out, now="2025-11-20T12:34:56Z")
-    sent = [json.loads(r.value)["timestamp"] for r in spark.read.text(out).collect()]
+    sent = []
+    for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, name)) as fh:
+            sent += [json.loads(line)["timestamp"] for line in fh if line.strip()]
     assert len(sent) == 5 and sent == sorted(sent)
     empty = lines_table(spark, os.path.join(scratch, "empty"), {"b.jsonl": ["", " "]})
     with pytest.raises(RP.NothingToReplay):
