@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.llm.repeats import covered, repeated_windows, with_starts
+from tallystream.llm.repeats import covered, with_repeats
 from tallystream.llm.words import Words, blocks, mix, scan_words
 
 ROUNDS = 4
@@ -99,7 +99,7 @@ def without_repeated_windows(documents: DataFrame, window: int = 50) -> DataFram
     and empty texts have no words.  A row without doc_id keeps all its words; rows that
     share a doc_id take none from each other.
     """
-    rows = with_starts(documents.select("doc_id", "text"), repeated_windows(documents, longest_symbols, window))
+    rows = with_repeats(documents.select("doc_id", "text"), longest_symbols, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

@@ -15,9 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallystream.llm.repeats import covered, repeated_windows, with_starts
+from tallystream.llm.repeats import covered, with_repeats
 from tallystream.llm.words import Words, blocks, scan_words, stretch_keys
 
 #: Words that are compared first at a retained suffix.
@@ -47,7 +48,7 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     (doc_id, text).  Null and short texts and rows without a doc_id have no passages,
     so an empty table and one without repeats give no rows.
     """
-    found = with_starts(documents.select("doc_id", "text"), repeated_windows(documents, minimisers, window)).where("size(_starts) > 0")
+    found = with_repeats(documents.select("doc_id", "text"), minimisers, window).where("size(_starts) > 0")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -62,10 +63,11 @@ def repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
             text = np.searchsorted(words.first, begin, side="right") - 1
             spans = pa.StructArray.from_arrays([pa.array((begin - words.first[text]).astype(np.int32)), pa.array(size.astype(np.int32))], ["first_word", "n_words"])
             offsets = np.searchsorted(text, np.arange(len(block) + 1)).astype(np.int32)
-            yield pa.record_batch(
+            result = pa.record_batch(
                 [block.column("doc_id"), pa.array(words.counts), pa.array(np.diff(inside[words.first])), pa.ListArray.from_arrays(pa.array(offsets), spans)],
                 ["doc_id", "n_words", "n_removed", "spans"],
             )
+            yield result.filter(pc.greater(result.column("n_removed"), 0))  # copies can be shorter than a window
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return found.mapInArrow(measure, f"doc_id {id_type}, n_words long, n_removed long, spans array<struct<first_word: int, n_words: int>>")
@@ -78,7 +80,7 @@ def without_repeated_passages(documents: DataFrame, window: int = 50) -> DataFra
     left go; texts that had no words to begin with stay.  A column ``n_chars`` is set to
     the new length; others pass through.
     """
-    rows = with_starts(documents, repeated_windows(documents, minimisers, window))
+    rows = with_repeats(documents, minimisers, window)
     whole, hit = rows.where("size(_starts) = 0").drop("_starts"), rows.where("size(_starts) > 0")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
