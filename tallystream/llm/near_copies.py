@@ -57,8 +57,9 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
     with nothing and kept.  Repeated rows are linked, and kept or not together.
 
     Equal sets form one class before anything is compared.  In a band, every class is
-    compared with the least one; classes that this leaves apart are compared with each
-    other, so a large group costs one comparison a member and no link is lost.
+    compared with that of the smallest doc_id.  Classes that this leaves apart are compared
+    with each other, unless the shingles that they alone have rule a link out.  So a large
+    group of edited copies costs about one comparison a member, and no link is lost.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
@@ -87,35 +88,42 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = signed.where("doc_id IS NOT NULL AND name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("row").alias("row"), F.first("n_shingles").alias("n"))
 
     signatures = signed.where("doc_id IS NOT NULL AND bands IS NOT NULL").groupBy("name").agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    entries = signatures.select("name", "n", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.min("name").alias("hub"), F.max("name").alias("other")).where("hub < other").drop("other")
-    entries = stored(entries.join(hubs, "band"))  # bands of one class propose nothing
-    close = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    sizes = classes.select(F.col("name").alias("hub"), F.col("n").alias("hub_n"))
-    stars = entries.where("name <> hub").select("hub", "name", "n").distinct().join(sizes, "hub").where(close("n", "hub_n")).select(F.col("hub").alias("a"), F.col("name").alias("b"))
+    lows = classes.select("name", "low")
+    entries = signatures.join(lows, "name").select("name", "low", "n", F.explode("bands").alias("band"))
+    hubs = entries.groupBy("band").agg(F.min(F.struct("low", "name", "n")).alias("hub"), F.max("name").alias("x"), F.min("name").alias("y")).where("x > y")
+    entries = stored(entries.drop("low").join(hubs.select("band", "hub"), "band"))  # bands of one class propose nothing
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            sets = shingle_sets(scan_words(block.column("text"), lower=True), shingle_words)
+            yield pa.record_batch([block.column("name"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["name", "shingles"])
+
+    needed = entries.select("name").distinct().join(classes, "name").select("name", "row")
+    sets = stored(texts.join(needed, "row").select("name", "text").dropDuplicates(["name"]).mapInArrow(gather, "name binary, shingles array<long>"))
+
+    def enough(shared: F.Column, total: F.Column) -> F.Column:
+        """Whether sets of ``total`` elements together are similar if they share so many."""
+        return shared * 100 >= (total - shared) * percent
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                sets = shingle_sets(scan_words(block.column("text"), lower=True), shingle_words)
-                yield pa.record_batch([block.column("name"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["name", "shingles"])
-
-        pairs = stored(pairs)
-        needed = pairs.select("a").union(pairs.select("b")).distinct().join(classes, F.col("a") == F.col("name")).select("name", "row")
-        sets = stored(texts.join(needed, "row").select("name", "text").dropDuplicates(["name"]).mapInArrow(gather, "name binary, shingles array<long>"))
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        shared = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("both"))
-        return stored(shared.where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("a", "b"))
+        return stored(both.where(enough(F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y"))).select("a", "b"))
+
+    stars = entries.where("name <> hub.name").select(F.col("hub.name").alias("a"), F.col("name").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
+    links = confirmed(stars.where(enough(F.least("n", "m"), F.col("n") + F.col("m"))))
 
-    links = confirmed(stars)
+    # Shingles that no other candidate has can't be shared, which bounds a class's similarity to all others.
+    single = sets.select(F.xxhash64("name").alias("id"), F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
+    single = single.where("id = other").groupBy("id").agg(F.count("*").alias("own"))
     group = components(links)
     placed = entries.drop("hub").join(group, entries["name"] == group["node"], "left").select("band", "name", "n", F.coalesce("component", "name").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    placed = stored(placed.join(apart, "band"))
-    left, right = placed.toDF("band", "a", "a_n", "a_component"), placed.toDF("band", "b", "b_n", "b_component")
-    rest = left.join(right, "band").where("a < b AND a_component <> b_component").where(close("a_n", "b_n")).select("a", "b").distinct()
-    group = components(links.union(confirmed(rest.join(stars, ["a", "b"], "left_anti"))))
+    placed = placed.join(apart, "band").join(single, F.xxhash64("name") == F.col("id"), "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    placed = stored(placed.where(enough(F.col("common"), F.col("n") + F.col("common"))).select("band", "name", "component", "n", "common"))
+    left, right = placed.toDF("band", "a", "a_component", "a_n", "a_common"), placed.toDF("band", "b", "b_component", "b_n", "b_common")
+    rest = left.join(right, "band").where("a < b AND a_component <> b_component").where(enough(F.least("a_common", "b_common"), F.col("a_n") + F.col("b_n")))
+    group = components(links.union(confirmed(rest.select("a", "b").distinct())))
 
     named = classes.join(group, classes["name"] == group["node"], "left").select("name", "low", F.coalesce("component", "name").alias("component"))
     least = named.groupBy("component").agg(F.min("low").alias("component_id"))
