@@ -6,7 +6,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tumbling window size and watermark delay of the order-totals job.
@@ -55,8 +55,8 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     ``spark.checkpoint.dir`` names storage every executor can reach; a new
-    sub-folder per call keeps runs apart.  Only when the setting is absent (a
-    local session) is a local temporary folder used.
+    sub-folder per call keeps runs apart.  Without the setting a local session
+    gets a temporary folder; on a cluster its absence is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -64,4 +64,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
     if base:
         return base.rstrip("/") + "/" + name
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix=name + "-")
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return what was written.
+
+    Every later read sees the same rows, also after the loss of an executor.
+    """
+    path = shared_dir(df.sparkSession, purpose) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from tallystream.config import resolve_now
 from tallystream.functions import json_fields as J
-from tallystream.functions.timestamps import ZONED, iso_utc_micros_text
+from tallystream.functions.timestamps import iso_utc_micros_text
 from tallystream.operators.running import running_max
 
 _WS = r"(?U)"
 
+# Year, month, day, hour, minute, second, fraction and zone; separators are all there or all left out.
+ISO_DATE_TIME = (
+    r"^(\d{4})(?:-(?=\d\d-)|(?=\d{4}T))(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d{1,9}))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
+
 
 def allow_duplicate_keys(spark) -> None:
     """Objects with a repeated key keep its last value, as JSON readers commonly do."""
@@ -38,20 +44,33 @@ def trimmed(line: Column) -> Column:
 def single_object_text(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, with nothing after its closing brace.
 
-    Wrapped in brackets, one value reads as an array of length one; trailing
-    text makes the array unreadable and a second value makes it longer.  The
-    strict variant parse that follows rejects what this structural check lets
+    Wrapped in brackets, one value reads as an array of length one; as the value of an
+    object's key, it leaves that object whole.  Text after the brace breaks one or the
+    other.  The strict variant parse that follows rejects what these structural checks let
     through (single quotes, bare NaN).
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(text.startswith("{") & (F.json_array_length(wrapped) == 1), F.lit(False))
+    array = F.concat(F.lit("["), text, F.lit("]"))
+    member = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    one = (F.json_array_length(array) == 1) & F.json_object_keys(member).isNotNull()
+    return F.coalesce(text.startswith("{") & one, F.lit(False))
 
 
 def source_time(ts_text: Column) -> Column:
-    """The instant named by ISO-8601 text with ``Z`` or a numeric offset, at microseconds."""
+    """The instant named by an ISO-8601 date-time with ``Z`` or a numeric offset, at microseconds.
+
+    Takes the extended and the basic form, times without seconds, fractions after a point
+    or comma, and offsets of hours or hours and minutes, with or without a colon.  The
+    text is brought to one form and parsed strictly, so impossible dates give null.
+    """
     up = F.upper(ts_text)
-    parsed = F.try_to_timestamp(up, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
-    return F.when(up.rlike(ZONED), parsed)
+    part = lambda i: F.regexp_extract(up, ISO_DATE_TIME, i)
+    second = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
+    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
+    zone = F.when(part(8) == "Z", F.lit("+00:00")).otherwise(
+        F.concat(F.substring(part(8), 1, 3), F.lit(":"), F.rpad(F.regexp_replace(F.substring(part(8), 4, 3), ":", ""), 2, "0"))
+    )
+    text = F.concat(part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"), part(4), F.lit(":"), part(5), F.lit(":"), second, F.lit("."), fraction, zone)
+    return F.when(up.rlike(ISO_DATE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallystream.config import written_once
+
 _BLK = "_blk"
 _SEG = "_seg"
 _LB = "_local_before"
@@ -156,10 +158,10 @@ def running_max(
         ranged.schema.fields
         + [StructField(_LB, LongType(), True), StructField(_LS, LongType(), False)]
     )
-    scanned = ranged.sortWithinPartitions(*keys).mapInArrow(_scan_partition(order_cols, value_col), schema)
+    scanned = written_once(ranged.sortWithinPartitions(*keys).mapInArrow(_scan_partition(order_cols, value_col), schema), "running")
     # Per-partition summary: first segment, last segment and the last segment's
-    # maximum.  It is read from the scanned rows, so both consumers share one
-    # range exchange (the Python map cannot be pruned) and see the same blocks.
+    # maximum.  Rows and summary read the same written rows, so both see the same
+    # blocks whatever the plan, and the input is scanned once.
     per_seg = scanned.groupBy(_BLK, _SEG).agg(F.max(_LS).alias("_segmax"))
     blocks = per_seg.groupBy(_BLK).agg(
         F.min(_SEG).alias("_first"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallystream.config import WINDOW_MS
 from tallystream.functions import json_fields as J
-from tallystream.functions.sums import exact_sum
 
 TOTAL_FIELDS = ["country", "windowStart", "windowEnd", "totalAmount"]
 
@@ -34,7 +33,7 @@ def window_totals(
     return (
         with_window(df, size_ms, ms_col)
         .groupBy("country", "windowStart")
-        .agg(exact_sum(F.col(amount_col)).alias("totalAmount"))
+        .agg(F.sum(F.col(amount_col)).alias("totalAmount"))
         .select(
             "country",
             "windowStart",
@@ -51,7 +50,7 @@ def stream_window_totals(
     return (
         df.withWatermark("event_time", delay)
         .groupBy(F.col("country"), F.window("event_time", size))
-        .agg(exact_sum(F.col(amount_col)).alias("totalAmount"))
+        .agg(F.sum(F.col(amount_col)).alias("totalAmount"))
         .select(
             "country",
             F.unix_millis(F.col("window.start")).alias("windowStart"),

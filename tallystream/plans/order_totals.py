@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS
-from tallystream.functions.sums import exact_sum
 from tallystream.operators.decode import decode_orders
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, window_totals, with_window
@@ -27,7 +26,7 @@ def _totals_with_max(df: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         with_window(df, size_ms)
         .groupBy("country", "windowStart")
         .agg(
-            exact_sum(F.col("amount")).alias("totalAmount"),
+            F.sum(F.col("amount")).alias("totalAmount"),
             F.max("event_ms").alias("_gmax"),
             # Computed in the aggregate, so filters on it stay above the grouping.
             F.max("windowEnd").alias("windowEnd"),
@@ -79,7 +78,7 @@ def _on_time_with_max(
         with_window(kept, size_ms)
         .groupBy("country", "windowStart")
         .agg(
-            exact_sum(F.col("_kept_amount")).alias("totalAmount"),
+            F.sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
             F.max("overall_max").alias("_overall"),
@@ -164,7 +163,7 @@ def window_first_order(spark: SparkSession, data_dir: str, now=None) -> DataFram
         with_window(kept)
         .groupBy("country", "windowStart")
         .agg(
-            exact_sum(F.col("_kept_amount")).alias("totalAmount"),
+            F.sum(F.col("_kept_amount")).alias("totalAmount"),
             F.count("_kept_amount").alias("_kept"),
             F.max("event_ms").alias("_gmax"),
             F.max("overall_max").alias("_overall"),

@@ -5,8 +5,6 @@ own names.  They restate the decoding, stamping and lateness rules in plain
 SQL, row by row, without any of the distributed machinery.
 """
 
-from tallystream.functions.sums import exact_sum_sql
-
 _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
 _ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 _ZULU = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
@@ -175,29 +173,29 @@ FROM stamped
 """
 
 COUNTRY_MINUTE_TOTALS_SQL = STAMPED_ORDERS_CTE + """
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS totalAmount
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS totalAmount
 FROM stamped GROUP BY country, windowStart
 """
 
 COUNTRY_HOUR_TOTALS_SQL = STAMPED_ORDERS_CTE + """
 SELECT country, event_ms // 3600000 * 3600000 AS windowStart, event_ms // 3600000 * 3600000 + 3600000 AS windowEnd,
-       """ + exact_sum_sql("amount") + """ AS totalAmount
+       sum(amount) AS totalAmount
 FROM stamped GROUP BY ALL
 """
 
 CLOSED_WINDOW_TOTALS_SQL = STAMPED_ORDERS_CTE + """
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS totalAmount
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS totalAmount
 FROM stamped GROUP BY country, windowStart
 HAVING windowStart + 65000 <= (SELECT max(event_ms) FROM stamped)
 """
 
 ON_TIME_WINDOW_TOTALS_SQL = STAMPED_ORDERS_CTE + """
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS totalAmount
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS totalAmount
 FROM flagged WHERE NOT late GROUP BY country, windowStart
 """
 
 _EMITTED = """
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS totalAmount
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS totalAmount
 FROM flagged WHERE NOT late GROUP BY country, windowStart
 HAVING windowStart + 65000 <= (SELECT max(event_ms) FROM stamped)
 """
@@ -212,7 +210,7 @@ ORDER_TOTALS_BATCH_SQL = STAMPED_ORDERS_CTE + ", emitted AS (" + _EMITTED + ")"
 BACKFILL_WINDOW_TOTALS_SQL = BACKFILL_ORDERS_CTE + ", emitted AS (" + _EMITTED + ")" + _WITH_VALUE
 
 OPEN_WINDOWS_AT_END_SQL = STAMPED_ORDERS_CTE + """
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS pendingAmount
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS pendingAmount
 FROM flagged WHERE NOT late GROUP BY country, windowStart
 HAVING windowStart + 65000 > (SELECT max(event_ms) FROM stamped)
 """
@@ -221,7 +219,7 @@ WINDOW_FIRST_ORDER_SQL = STAMPED_ORDERS_CTE + """
 SELECT country, windowStart,
   arg_min(order_id, (msg_ts, msg_partition, msg_offset)) AS first_order_id,
   arg_min(timestamp, (msg_ts, msg_partition, msg_offset)) AS first_timestamp,
-  """ + exact_sum_sql("amount") + """ AS totalAmount
+  sum(amount) AS totalAmount
 FROM flagged WHERE NOT late GROUP BY country, windowStart
 HAVING windowStart + 65000 <= (SELECT max(event_ms) FROM stamped)
 """
@@ -235,7 +233,7 @@ SELECT msg_partition, msg_offset, country, amount, event_ms, windowStart, max_be
 """
 
 LATE_TOTALS_BY_WINDOW_SQL = STAMPED_ORDERS_CTE + """
-SELECT country, windowStart, count(*) AS lateOrders, """ + exact_sum_sql("amount") + """ AS lateAmount FROM flagged WHERE late GROUP BY ALL
+SELECT country, windowStart, count(*) AS lateOrders, sum(amount) AS lateAmount FROM flagged WHERE late GROUP BY ALL
 """
 
 WATERMARK_JUMPS_SQL = STAMPED_ORDERS_CTE + """
@@ -263,7 +261,7 @@ per_row AS (
 ),
 late AS (
   SELECT delay_s, count(*) FILTER (WHERE late_d) AS lateOrders,
-         """ + exact_sum_sql("CASE WHEN late_d THEN amount END") + """ AS lateAmount
+         sum(CASE WHEN late_d THEN amount END) AS lateAmount
   FROM per_row GROUP BY delay_s
 ),
 per_window AS (
@@ -281,7 +279,7 @@ FROM late JOIN closed USING (delay_s)
 
 ARRIVAL_MINUTE_TOTALS_SQL = STAMPED_ORDERS_CTE + """
 SELECT country, epoch_us(msg_ts) // 60000000 * 60000 AS windowStart, epoch_us(msg_ts) // 60000000 * 60000 + 60000 AS windowEnd,
-       """ + exact_sum_sql("amount") + """ AS totalAmount
+       sum(amount) AS totalAmount
 FROM decoded GROUP BY ALL
 """
 
@@ -290,7 +288,7 @@ firsts AS (
   SELECT * FROM stamped
   QUALIFY value IS NULL OR row_number() OVER (PARTITION BY value ORDER BY msg_ts, msg_partition, msg_offset) = 1
 )
-SELECT country, windowStart, windowStart + 60000 AS windowEnd, """ + exact_sum_sql("amount") + """ AS totalAmount FROM firsts GROUP BY ALL
+SELECT country, windowStart, windowStart + 60000 AS windowEnd, sum(amount) AS totalAmount FROM firsts GROUP BY ALL
 """
 
 MALFORMED_QUARANTINE_SQL = STAMPED_ORDERS_CTE + """
@@ -324,7 +322,7 @@ FROM stamped WHERE NOT malformed GROUP BY ALL
 """
 
 AMOUNT_SHAPE_COUNTS_SQL = STAMPED_ORDERS_CTE + """
-SELECT amount_kind AS kind, count(*) AS messages, """ + exact_sum_sql("raw_amount") + """ AS amount FROM decoded WHERE is_obj GROUP BY ALL
+SELECT amount_kind AS kind, count(*) AS messages, sum(raw_amount) AS amount FROM decoded WHERE is_obj GROUP BY ALL
 """
 
 REPEATED_ORDER_MESSAGES_SQL = """
@@ -351,7 +349,7 @@ UNKNOWN_GROUP_BREAKDOWN_SQL = STAMPED_ORDERS_CTE + """
 SELECT windowStart, count(*) FILTER (WHERE malformed) AS sentinels,
   count(*) FILTER (WHERE NOT malformed AND raw_country IS NULL) AS no_country,
   count(*) FILTER (WHERE NOT malformed AND raw_country = 'UNKNOWN') AS named,
-  """ + exact_sum_sql("amount") + """ AS amount
+  sum(amount) AS amount
 FROM stamped WHERE country = 'UNKNOWN' GROUP BY windowStart
 """
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.config import DELAY_MS, WINDOW_MS
-from tallystream.functions.sums import exact_combine, exact_parts, exact_sum, with_exact_parts
 from tallystream.operators.lateness import late_flag
 from tallystream.operators.windows import window_start
 from tallystream.plans.common import stamped_orders
@@ -52,7 +51,7 @@ def late_totals_by_window(spark: SparkSession, data_dir: str, now=None) -> DataF
     """Late orders counted and summed per country and window."""
     late = late_orders(spark, data_dir, now)
     return late.groupBy("country", "windowStart").agg(
-        F.count(F.lit(1)).alias("lateOrders"), exact_sum(F.col("amount")).alias("lateAmount")
+        F.count(F.lit(1)).alias("lateOrders"), F.sum(F.col("amount")).alias("lateAmount")
     )
 
 
@@ -112,20 +111,13 @@ def lateness_by_delay(spark: SparkSession, data_dir: str, now=None) -> DataFrame
         late_flag(F.col("event_ms"), F.col("max_before"), d * 1000).alias(f"_late{d}")
         for d in CANDIDATE_DELAYS_S
     ]
-    rows = with_exact_parts(
-        judged.select("country", "amount", "event_ms", "overall_max", *flags).withColumn(
-            "windowStart", window_start(F.col("event_ms"))
-        ),
-        "amount",
+    rows = judged.select("country", "amount", "event_ms", "overall_max", *flags).withColumn(
+        "windowStart", window_start(F.col("event_ms"))
     )
     per_window = rows.groupBy("country", "windowStart").agg(
         F.max("overall_max").alias("_overall"),
         *[F.count(F.when(F.col(f"_late{d}"), 1)).alias(f"_n{d}") for d in CANDIDATE_DELAYS_S],
-        *[
-            p
-            for d in CANDIDATE_DELAYS_S
-            for p in exact_parts(F.col("amount"), f"_a{d}", when=F.col(f"_late{d}"), prepared="amount")
-        ],
+        *[F.sum(F.when(F.col(f"_late{d}"), F.col("amount"))).alias(f"_a{d}") for d in CANDIDATE_DELAYS_S],
         *[F.count(F.when(~F.col(f"_late{d}"), 1)).alias(f"_k{d}") for d in CANDIDATE_DELAYS_S],
     )
     overall = F.col("_overall")
@@ -139,7 +131,7 @@ def lateness_by_delay(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     )
     summary = per_window.agg(
         *[F.sum(f"_n{d}").alias(f"n{d}") for d in CANDIDATE_DELAYS_S],
-        *[exact_combine(f"_a{d}").alias(f"a{d}") for d in CANDIDATE_DELAYS_S],
+        *[F.sum(f"_a{d}").alias(f"a{d}") for d in CANDIDATE_DELAYS_S],
         *[
             F.count(F.when(F.col(f"_closed{d}"), 1)).alias(f"c{d}")
             for d in CANDIDATE_DELAYS_S

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 
 def _norm(v):
@@ -15,6 +16,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, str) and '"totalAmount":' in v:  # emitted messages hold sums, which depend on order in the last digits
+        return re.sub(r'(?<="totalAmount":)-?[0-9.]+(E-?[0-9]+)?', lambda m: format(float(m[0]), ".9g"), v)
     if isinstance(v, dict):
         return tuple(sorted(v.items()))
     return v

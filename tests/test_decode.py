@@ -143,3 +143,7 @@ def test_per_row_now(spark):
     own = F.date_trunc("millisecond", F.col("msg_ts"))
     r = with_event_time(decode_orders(df, own), own).first()
     assert r.timestamp == "2025-06-08T10:00:00.000Z"
+
+
+def test_line_break_after_a_number_is_no_number(spark):
+    assert decode_one(spark, '{"order_id":"a","country":"US","amount":"42\\n"}')[-1] is True

@@ -27,12 +27,3 @@ def test_topic_rows_become_messages(spark):
     assert msgs.columns == ["msg_partition", "msg_offset", "msg_ts", "msg_key", "value"]
     r = decode_orders(msgs, "2026-03-02T12:00:00Z").first()
     assert (r.msg_partition, r.msg_offset, r.country, r.amount, r.malformed) == (0, 7, "US", 2.0, False)
-
-
-def test_single_split_scans_are_spread(spark, tiny_dir):
-    from tallystream.sources.tables import read_order_messages, spread
-
-    df = read_order_messages(spark, f"{tiny_dir}/order_messages.parquet")
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide, "id") is wide

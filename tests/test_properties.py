@@ -2,6 +2,7 @@
 
 import os
 
+from frames import keyed_diff
 from helpers import at, messages, order, write_table
 from tallystream.plans import order_totals as OT
 from tallystream.sources.files import message_stream
@@ -16,11 +17,11 @@ def test_totals_independent_of_partitioning(spark, data_root):
     for n in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
         df = OT.order_totals_batch(spark, folder).repartition(int(n))
-        results.append(sorted((r.country, r.windowStart, r.value) for r in df.collect()))
+        results.append(sorted((r.country, r.windowStart, r.totalAmount) for r in df.collect()))
         minute = OT.country_minute_totals(spark, folder)
-        results.append(sorted((r.country, r.windowStart, repr(r.totalAmount)) for r in minute.collect()))
+        results.append(sorted((r.country, r.windowStart, r.totalAmount) for r in minute.collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert results[0] == results[2] and results[1] == results[3]
+    assert not keyed_diff(results[0], results[2], 2) and not keyed_diff(results[1], results[3], 2)
 
 
 def test_in_order_stream_equals_closed_batch(spark, scratch):

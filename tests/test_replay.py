@@ -6,6 +6,7 @@ import pytest
 
 from helpers import write_table
 from tallystream import schemas
+from tallystream.operators.replay import source_time
 from tallystream.plans import replay as RP
 
 
@@ -126,3 +127,18 @@ def test_json_lines_files_read_with_line_numbers(spark, scratch):
         fh.write("\n".join(ORDERED) + "\n")
     got = read_json_lines_files(spark, folder).orderBy("line_no").collect()
     assert [r.line for r in got[:6]] == ORDERED and got[0].line_no == 1
+
+
+@pytest.mark.parametrize("tail", ["}]", "}] junk", "} junk", "}, 1", "}}", "}, \"a\": 1"])
+def test_text_after_the_object_makes_a_line_bad(spark, scratch, tail):
+    # The broken endings are made up for the test.
+    d = lines_table(spark, scratch, {"a.jsonl": [line("2025-11-14T10:00:00Z")[:-1] + tail]})
+    assert [r.reason for r in RP.replay_line_check(spark, d).collect()] == ["not_object"]
+
+
+def test_iso_forms_of_source_times(spark):
+    good = ["2025-11-14T11:00:00+0100", "2025-11-14T11:00:00+01", "2025-11-14T10:00Z", "20251114T100000Z", "2025-11-14T10:00:00,0Z", "2025-11-14T04:30:00.000000000-05:30", "20251114T1000Z"]
+    bad = ["2025-11-14T10:00:00", "2025-11-14 10:00:00Z", "2025-02-30T10:00:00Z", "2025-11-14T10:00:00Z\n", "2025-1114T10:00:00Z", "2025-11-14T25:00Z"]
+    table = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = {r.t: r.s for r in table.select("t", source_time(table["t"]).cast("string").alias("s")).collect()}
+    assert {got[t] for t in good} == {"2025-11-14 10:00:00"} and {got[t] for t in bad} == {None}

@@ -64,11 +64,10 @@ def test_property_random(spark, rows):
     check(spark, [r + (0.0,) for r in rows], "s", 3)
 
 
-def test_both_consumers_share_one_range_exchange(spark):
-    # Blocks are partition ids, so the rows and the block summary must come from one shuffle.
-    rows = [("a", i, i % 17, 0.0) for i in range(500)]
-    df = spark.createDataFrame(pd.DataFrame(rows, columns=["s", "o", "v", "x"]), "s string, o long, v long, x double")
-    out = running_max(df, "v", ["o"], "s", num_blocks=5)
-    out.collect()
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("rangepartitioning") == 1 or "ReusedExchange" in plan
+def test_growing_maximum_without_exchange_reuse(spark):
+    rows = [("a", i, i, 0.0) for i in range(5000)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        check(spark, rows, "s", 7)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
