@@ -57,9 +57,11 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
     with nothing and kept.  Repeated rows are linked, and kept or not together.
 
     Equal sets form one class before anything is compared.  In a band, every class is
-    compared with that of the smallest doc_id.  Classes that this leaves apart are compared
-    with each other, unless the shingles that they alone have rule a link out.  So a large
-    group of edited copies costs about one comparison a member, and no link is lost.
+    compared with its hub, the class that meets the most others over all bands: in a large
+    group of edited copies that is the text they stem from, or the one closest to it.  Only
+    classes that this leaves apart from their hub are compared with its other classes, by
+    the few shingles in which each differs from the hub.  So most members cost one
+    comparison, and no link is lost.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
@@ -85,13 +87,12 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     signed = stored(texts.mapInArrow(sign, f"row long, doc_id {id_type}, n_shingles long, name binary, bands array<long>"))
-    classes = signed.where("doc_id IS NOT NULL AND name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("row").alias("row"), F.first("n_shingles").alias("n"))
+    classes = signed.where("doc_id IS NOT NULL AND name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("row").alias("row"))
 
     signatures = signed.where("doc_id IS NOT NULL AND bands IS NOT NULL").groupBy("name").agg(F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    lows = classes.select("name", "low")
-    entries = signatures.join(lows, "name").select("name", "low", "n", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.min(F.struct("low", "name", "n")).alias("hub"), F.max("name").alias("x"), F.min("name").alias("y")).where("x > y")
-    entries = stored(entries.drop("low").join(hubs.select("band", "hub"), "band"))  # bands of one class propose nothing
+    entries = signatures.select("name", "n", F.explode("bands").alias("band"))
+    met = entries.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")  # bands of one class propose nothing
+    entries = stored(entries.join(met, "band"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -101,29 +102,26 @@ def near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80)
     needed = entries.select("name").distinct().join(classes, "name").select("name", "row")
     sets = stored(texts.join(needed, "row").select("name", "text").dropDuplicates(["name"]).mapInArrow(gather, "name binary, shingles array<long>"))
 
-    def enough(shared: F.Column, total: F.Column) -> F.Column:
-        """Whether sets of ``total`` elements together are similar if they share so many."""
-        return shared * 100 >= (total - shared) * percent
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        return stored(both.where(enough(F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y"))).select("a", "b"))
-
-    stars = entries.where("name <> hub.name").select(F.col("hub.name").alias("a"), F.col("name").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
-    links = confirmed(stars.where(enough(F.least("n", "m"), F.col("n") + F.col("m"))))
-
-    # Shingles that no other candidate has can't be shared, which bounds a class's similarity to all others.
-    single = sets.select(F.xxhash64("name").alias("id"), F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
-    single = single.where("id = other").groupBy("id").agg(F.count("*").alias("own"))
-    group = components(links)
-    placed = entries.drop("hub").join(group, entries["name"] == group["node"], "left").select("band", "name", "n", F.coalesce("component", "name").alias("component"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    placed = placed.join(apart, "band").join(single, F.xxhash64("name") == F.col("id"), "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-    placed = stored(placed.where(enough(F.col("common"), F.col("n") + F.col("common"))).select("band", "name", "component", "n", "common"))
-    left, right = placed.toDF("band", "a", "a_component", "a_n", "a_common"), placed.toDF("band", "b", "b_component", "b_n", "b_common")
-    rest = left.join(right, "band").where("a < b AND a_component <> b_component").where(enough(F.least("a_common", "b_common"), F.col("a_n") + F.col("b_n")))
-    group = components(links.union(confirmed(rest.select("a", "b").distinct())))
+    def similar(difference: F.Column, total: F.Column) -> F.Column:
+        """Whether two sets of ``total`` elements, ``difference`` of them in one set only, are linked."""
+        return difference * (100 + percent) <= total * (100 - percent)
+
+    ranked = entries.drop("met").join(entries.groupBy("name").agg(F.sum("met").alias("met")), "name")
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("met", "name", "n")).alias("hub"))
+    stars = ranked.join(hubs, "band").where("name <> hub.name").select(F.col("hub.name").alias("hub"), F.col("hub.n").alias("m"), "name", "n").distinct()
+    stars = stars.join(sets.toDF("hub", "x"), "hub").join(sets.toDF("name", "y"), "name")
+    stars = stored(stars.select("hub", "m", "name", "n", F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("odd")))
+    links = stars.where(similar(F.size("odd"), F.col("m") + F.col("n"))).select(F.col("hub").alias("a"), F.col("name").alias("b"))
+
+    # Two sets differ where exactly one of them differs from their hub.
+    group = stored(components(links))
+    placed = stars.join(group.toDF("name", "component"), "name", "left").join(group.toDF("hub", "center"), "hub", "left")
+    placed = placed.select("hub", "name", "n", "odd", F.size("odd").alias("d"), F.coalesce("component", "name").alias("component"), F.coalesce("center", "hub").alias("center"))
+    loose = placed.where("component <> center").select("hub", *(F.col(c).alias(f"other_{c}") for c in ("name", "n", "odd", "d", "component")))
+    total = F.col("n") + F.col("other_n")
+    rest = loose.join(placed, "hub").where("component <> other_component").where(similar(F.abs(F.col("d") - F.col("other_d")), total))
+    rest = rest.where(similar(F.col("d") + F.col("other_d") - 2 * F.size(F.array_intersect("odd", "other_odd")), total))
+    group = components(links.union(rest.select("name", "other_name")))
 
     named = classes.join(group, classes["name"] == group["node"], "left").select("name", "low", F.coalesce("component", "name").alias("component"))
     least = named.groupBy("component").agg(F.min("low").alias("component_id"))
