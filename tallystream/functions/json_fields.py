@@ -82,6 +82,23 @@ def is_null_or_absent(v: Column) -> Column:
     return v.isNull() | (json_type(v) == "VOID")
 
 
+# One number outside string literals ($2) after everything since the last match ($1).
+_BARE_NUMBER = (
+    r'(?s)\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+)
+
+
+def written_text(text: Column, v: Column, field: str) -> Column:
+    """``scalar_text`` of the ``field`` read as ``v``, with numbers as ``text`` writes them.
+
+    A typed parse rewrites numbers (``1.50`` to ``1.5``, ``1e3`` to ``1000.0``), which
+    can merge distinct ids.  Where the field is a number, its object is parsed again
+    with every bare number put in quotes.
+    """
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return F.when(is_number(v), F.from_json(quoted, f"`{field}` string", STRICT_JSON)[field]).otherwise(scalar_text(v))
+
+
 def scalar_text(v: Column) -> Column:
     """A string's text, or the JSON text of a number or boolean; null for null."""
     return F.try_variant_get(v, "$", "string")

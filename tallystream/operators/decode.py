@@ -46,9 +46,9 @@ def raw_order_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     return out.select(
         *df.columns,
         F.coalesce(is_obj, F.lit(False)).alias("is_object"),
-        J.scalar_text(p["order_id"]).alias("raw_order_id"),
-        J.scalar_text(p["timestamp"]).alias("raw_timestamp"),
-        J.scalar_text(p["country"]).alias("raw_country"),
+        J.written_text(F.col(value_col), p["order_id"], "order_id").alias("raw_order_id"),
+        J.written_text(F.col(value_col), p["timestamp"], "timestamp").alias("raw_timestamp"),
+        J.written_text(F.col(value_col), p["country"], "country").alias("raw_country"),
         F.when(is_obj, kind).alias("amount_kind"),
         J.amount_value(p["amount"], kind).alias("raw_amount"),
         (~F.coalesce(is_obj, F.lit(False)) | F.coalesce(bad_field, F.lit(False))).alias("malformed"),

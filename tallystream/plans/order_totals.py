@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS
+from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS, shared_dir
 from tallystream.operators.decode import decode_orders
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, window_totals, with_window
@@ -124,14 +124,24 @@ def order_totals_batch(
     return emitted_totals(stamped_orders(spark, data_dir, now), delay_ms, size_ms=size_ms)
 
 
+def _sent(totals: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write the messages of ``totals`` as JSON lines and return them as read from there."""
+    spark = totals.sparkSession
+    folder = output_dir or shared_dir(spark, "totals") + "/messages"
+    totals.select("value").write.mode("errorifexists").text(folder)
+    fields = F.from_json("value", "country string, windowStart bigint, windowEnd bigint, totalAmount double")
+    return spark.read.text(folder).select(fields.alias("_t"), "value").select("_t.*", "value")
+
+
 def run_order_totals_batch(
-    spark: SparkSession, data_dir: str, output_dir: str, now=None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now=None,
     size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
 ) -> DataFrame:
-    """Run the batch job and write its messages as a JSON-lines folder (the output)."""
-    result = order_totals_batch(spark, data_dir, now, size_ms, delay_ms)
-    result.select("value").write.mode("errorifexists").text(output_dir)
-    return result
+    """Run the batch job, write its messages as a JSON-lines folder and return what was written.
+
+    Without ``output_dir`` a new folder in the shared checkpoint directory is used.
+    """
+    return _sent(order_totals_batch(spark, data_dir, now, size_ms, delay_ms), output_dir)
 
 
 def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +149,9 @@ def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return emitted_totals(backfill_orders(spark, data_dir))
 
 
-def run_backfill(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Run the backfill and write its messages as a JSON-lines folder."""
-    result = backfill_window_totals(spark, data_dir)
-    result.select("value").write.mode("errorifexists").text(output_dir)
-    return result
+def run_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the backfill, write its messages as ``run_order_totals_batch`` does and return them."""
+    return _sent(backfill_window_totals(spark, data_dir), output_dir)
 
 
 def open_windows_at_end(spark: SparkSession, data_dir: str, now=None) -> DataFrame:

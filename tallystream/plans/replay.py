@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import use_utc
+from tallystream.config import shared_dir, use_utc, written_once
 from tallystream.operators import replay as R
 from tallystream.operators.running import running_max
 from tallystream.sources import kafka
@@ -96,15 +96,18 @@ def _in_send_order(result: DataFrame) -> DataFrame:
     )
 
 
-def publish_replay(spark: SparkSession, data_dir: str, output_dir: str, now=None) -> DataFrame:
+def publish_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None, now=None) -> DataFrame:
     """Write the restamped orders as JSON lines, ordered by send time.
 
     Rows are range-partitioned and sorted on the send time, so part files in
     name order hold consecutive time slices; rejected files are reported by
     ``replay_file_check``.  Raises ``NothingToReplay`` when there is nothing to send.
+    Without ``output_dir`` a new folder in the shared checkpoint directory is used.
+    Returns the published orders, which are computed once.
     """
-    result = order_replay(spark, data_dir, now)
-    _in_send_order(result).select("value").write.mode("errorifexists").text(output_dir)
+    result = written_once(order_replay(spark, data_dir, now), "replay")
+    folder = output_dir or shared_dir(spark, "published") + "/orders"
+    _in_send_order(result).select("value").write.mode("errorifexists").text(folder)
     return result
 
 
@@ -116,7 +119,7 @@ def publish_replay_kafka(
     now=None,
 ) -> DataFrame:
     """Publish the restamped orders to the input topic: unkeyed, acks=all, 3 retries."""
-    result = order_replay(spark, data_dir, now)
+    result = written_once(order_replay(spark, data_dir, now), "replay")
     kafka.write_topic(_in_send_order(result), servers, topic)
     return result
 

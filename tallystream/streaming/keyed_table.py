@@ -2,10 +2,10 @@
 
 Each merge writes a complete new version of the table into a fresh folder
 ``v=<version>-<attempt>``, built from the previous committed version and the
-new messages.  A folder is committed once its ``_SUCCESS`` marker exists.  A
-retried merge writes another attempt folder for the same version from the same
-inputs, so every committed attempt of a version holds the same rows; nothing is
-ever overwritten or deleted.  Readers take the highest committed version.
+new messages.  A folder is committed once its ``_SUCCESS`` marker exists; nothing
+is ever overwritten or deleted.  Readers take the highest committed version.  A
+stream's folders also name the micro-batch they hold, so a retried one is not
+merged again.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(committed(spark, root))
 
 
-def new_attempt_path(root: str, version: int) -> str:
-    """A fresh folder for one attempt at writing ``version``."""
-    return f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+def new_attempt_path(root: str, version: int, batch: str = "") -> str:
+    """A fresh folder for one attempt at writing ``version``, made from ``batch`` of a stream."""
+    return f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:12]}{batch and '-' + batch}"
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
@@ -48,16 +48,15 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(p, False).close()
 
 
-def latest_path(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Folder of the newest committed version (older than ``below`` when given)."""
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version."""
     versions = committed(spark, root)
-    keys = [v for v in versions if below is None or v < below]
-    return versions[max(keys)] if keys else None
+    return versions[max(versions)] if versions else None
 
 
-def read_latest(spark: SparkSession, root: str, schema, below: int | None = None, sub: str = "") -> DataFrame:
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest committed version, or an empty table."""
-    path = latest_path(spark, root, below)
+    path = latest_path(spark, root)
     if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path + sub)
+    return spark.read.schema(schema).parquet(path)

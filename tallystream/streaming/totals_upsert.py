@@ -3,7 +3,8 @@
 The stream's state (latest message per key and its emission count) lives in
 the checkpoint; every micro-batch's changed keys are merged into a versioned
 snapshot table (see ``keyed_table``).  A stop and restart neither loses nor
-doubles any message's effect.
+doubles any message's effect.  A stream with a new checkpoint continues an existing
+table: the total emitted last wins, with the count of the stream that delivered it.
 """
 
 from __future__ import annotations
@@ -53,11 +54,22 @@ def latest_totals_changes(total_messages: DataFrame) -> DataFrame:
 def _merge_into(table_root: str):
     def merge(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        previous = keyed_table.read_latest(spark, table_root, TABLE_SCHEMA, below=batch_id)
-        kept = previous.join(changes.select("country", "windowStart"), ["country", "windowStart"], "left_anti")
-        merged = kept.unionByName(changes.select(*TABLE_SCHEMA.fieldNames()))
+        # The query id belongs to the checkpoint and outlives restarts.
+        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        versions = keyed_table.committed(spark, table_root)
+        if any(folder.endswith(f"-{batch}") for folder in versions.values()):
+            return
+        previous = keyed_table.read_latest(spark, table_root, TABLE_SCHEMA)
+        both = previous.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+        merged = (
+            both.groupBy("country", "windowStart")
+            .agg(F.max(F.struct("emitted_at", "_new", "windowEnd", "totalAmount", "emissions")).alias("_last"))
+            .select("country", "windowStart", "_last.*")
+            .select(*TABLE_SCHEMA.fieldNames())
+        )
         # A fresh folder per attempt; Spark's own _SUCCESS marks it committed.
-        merged.write.mode("errorifexists").parquet(keyed_table.new_attempt_path(table_root, batch_id))
+        target = keyed_table.new_attempt_path(table_root, max(versions, default=-1) + 1, batch)
+        merged.write.mode("errorifexists").parquet(target)
 
     return merge
 

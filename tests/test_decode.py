@@ -56,6 +56,12 @@ def test_well_formed_cases(spark, value, expected):
     assert decode_one(spark, value) == expected
 
 
+@pytest.mark.parametrize("number", ["12.0", "1.50", "1e3", "-0", "1.5E-7", "1234567890123456789012345678901234567890123"])
+def test_numbers_keep_their_json_text(spark, number):
+    text = '{"x":"a \\\\\\" 1.50, ","order_id":%s,"y":[2.50,{"order_id":3}],"country": %s ,"amount":1}' % (number, number)
+    assert decode_one(spark, text) == (number, None, number, 1.0, False)
+
+
 def test_nan_text_amount(spark):
     got = decode_one(spark, '{"order_id":"a","country":"US","amount":"NaN"}')
     assert got[4] is False and got[3] != got[3]

@@ -80,3 +80,30 @@ def test_upsert_stream_keeps_latest(spark, scratch):
     TU.start_totals_upsert(spark, total_stream(spark, src), root, ckpt, available_now=True).awaitTermination()
     got = sorted((r.country, r.totalAmount, r.emissions) for r in TU.read_table(spark, root).collect())
     assert got == [("DE", 2.0, 2), ("US", 3.0, 1)]
+
+
+def test_new_checkpoint_continues_the_table(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    texts = ['{"country":"%s","windowStart":0,"windowEnd":60000,"totalAmount":%s}' % c for c in [("DE", 1.0), ("US", 3.0), ("FR", 4.0), ("DE", 5.0)]]
+    df = spark.createDataFrame([(0, i, t0 + dt.timedelta(seconds=i), t) for i, t in enumerate(texts)], schemas.TOTAL_MESSAGE)
+    root = os.path.join(scratch, "table")
+    for part, rows in [("a", "msg_offset < 2"), ("b", "msg_offset >= 2"), ("c", "msg_offset = 0")]:
+        src = os.path.join(scratch, "src-" + part)
+        df.where(rows).coalesce(1).write.parquet(src)
+        TU.start_totals_upsert(
+            spark, total_stream(spark, src), root, os.path.join(scratch, "ckpt-" + part), available_now=True
+        ).awaitTermination()
+    got = sorted((r.country, r.totalAmount) for r in TU.read_table(spark, root).collect())
+    assert got == [("DE", 5.0), ("FR", 4.0), ("US", 3.0)]
+
+
+def test_retried_batch_is_merged_once(spark, scratch):
+    changes = spark.createDataFrame([("DE", 0, 60000, 1.0, None, 1)], TU.TABLE_SCHEMA)
+    root = os.path.join(scratch, "table")
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "made-up-query")
+    for batch in (0, 0, 1):
+        TU._merge_into(root)(changes, batch)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert TU.keyed_table.committed_versions(spark, root) == [0, 1]
