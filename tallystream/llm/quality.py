@@ -1,11 +1,11 @@
 """Quality rules with cutoffs that labelled documents vouch for.
 
 Each rule rejects documents that exceed a cutoff in one measure of their text.  A rule is
-only as strict as labelled good documents allow: for every stratum (language), cutoffs
-are tested from lenient to strict, and one is certified if an exact binomial test shows
-that it rejects at most a set share of good documents.  Testing in that order needs no
-correction; over rules and strata the error is divided (Bonferroni).  Everything is
-written with built-in column functions.
+only as strict as labelled good documents allow: for every stratum (language), one half of
+the labels proposes cutoffs, and the other half certifies them if an exact binomial test
+shows that together they reject at most a set share of good documents.  Rules are added one
+by one in an order set beforehand, which needs no correction; over strata the error is
+divided (Bonferroni).  Everything is written with built-in column functions.
 """
 
 from __future__ import annotations
@@ -98,34 +98,48 @@ def at_most(k: Column, n: Column, p: float) -> Column:
 
 
 def certified_cutoffs(labelled: DataFrame, false_rejection: float = 0.05, error: float = 0.05) -> DataFrame:
-    """Cutoff levels for each stratum and measure, from rows with ``good`` labels.
+    """Cutoff levels for each stratum and measure, from rows with doc_id and ``good`` labels.
 
     With probability 1 - ``error``, no stratum loses more than ``false_rejection`` of its
-    good documents to all rules together.  Among certified cutoffs the one is taken that
-    rejects most bad documents, ten of which weigh as much as a good one; a rule without
-    such a cutoff is left out.
+    good documents to all rules together.  One half of the labels proposes a cutoff for each
+    measure, the one that rejects most bad documents, ten of which weigh as much as a good
+    one.  The other half tests the best rule, then the best two together, and so on; those
+    that pass are kept.
     """
-    share = false_rejection / len(MEASURES)
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     levels = F.array(*[F.struct(F.lit(m).alias("measure"), level(m).alias("level")) for m in MEASURES])
     counts = (
-        labelled.select("stratum", "good", F.explode(levels).alias("x"))
+        labelled.where(half == 0)
+        .select("stratum", "good", F.explode(levels).alias("x"))
         .groupBy("stratum", "x.measure", "x.level")
         .agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad"))
     )
     whole = Window.partitionBy("stratum", "measure")
     stricter = whole.orderBy(F.desc_nulls_last("level"))
-    tried = (
-        counts.select("stratum", "measure", "level", "good", "bad", F.sum("good").over(whole).alias("n"), F.sum("good").over(stricter).alias("k"), F.sum("bad").over(stricter).alias("hits"))
-        .where("level IS NOT NULL")
-        .withColumn("chance", at_most(F.col("k"), F.col("n"), share))
+    gain = F.col("hits") - 10 * F.col("k")
+    proposed = (
+        counts.select("stratum", "measure", "level", F.sum("good").over(whole).alias("n"), F.sum("good").over(stricter).alias("k"), F.sum("bad").over(stricter).alias("hits"))
+        .where((gain > 0) & F.col("level").isNotNull() & (F.col("k") * 2 * len(MEASURES) <= F.col("n") * false_rejection))
+        .groupBy("stratum", "measure")
+        .agg(F.max(F.struct(gain.alias("gain"), F.col("level").alias("cutoff"))).alias("best"))
+        .groupBy("stratum")
+        .agg(F.sort_array(F.collect_list(F.struct("best.gain", "measure", "best.cutoff")), asc=False).alias("rules"))
+    )
+    reached = F.create_map(*[x for m in MEASURES for x in (F.lit(m), level(m))])
+    broken = F.transform("rules", lambda r: F.coalesce(F.element_at(reached, r["measure"]) >= r["cutoff"], F.lit(False)))
+    tested = (
+        labelled.where((half == 1) & F.col("good"))
+        .join(proposed, "stratum")
+        .select("stratum", "rules", F.array_position(broken, True).alias("first"))
+        .groupBy("stratum")
+        .agg(F.first("rules").alias("rules"), F.count("*").alias("n"), F.array(*[F.count_if(F.col("first").between(1, i + 1)) for i in range(len(MEASURES))]).alias("lost"))
     )
-    strata = tried.agg(F.greatest(F.countDistinct("stratum"), F.lit(1)).alias("strata"))
+    strata = proposed.agg(F.greatest(F.count("*"), F.lit(1)).alias("strata"))
     return (
-        tried.crossJoin(F.broadcast(strata))  # one row
-        .withColumn("passed", F.max("chance").over(stricter) <= error / (F.col("strata") * len(MEASURES)))
-        .where("passed AND hits > 10 * k")
-        .groupBy("stratum", "measure")
-        .agg(F.max_by("level", F.struct(F.col("hits") - 10 * F.col("k"), F.col("level"))).alias("cutoff"))
+        tested.select("stratum", "n", "lost", F.posexplode("rules").alias("place", "rule"))
+        .crossJoin(F.broadcast(strata))  # one row
+        .where(at_most(F.get("lost", F.col("place")), F.col("n"), false_rejection) <= error / F.col("strata"))
+        .select("stratum", "rule.measure", "rule.cutoff")
     )
 
 

@@ -57,3 +57,15 @@ def test_few_labels_certify_nothing(spark):
     got = quality.good_documents(documents, spark.createDataFrame(labels[:90], "doc_id long, quality int"))
     assert got.count() == 90 and got.columns == documents.columns
     assert quality.good_documents(documents.limit(0), spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_rules_for_strata_with_few_labels(spark):
+    rng = random.Random(5)  # made-up documents; a fifth of each language is full of symbols
+    rows, labels = [], []
+    for i in range(1500):
+        bad = i % 5 == 0
+        words = [rng.choice("abcdefghij") * rng.randrange(2, 9) + ("###" if bad else "") for _ in range(30)]
+        rows.append((i, " ".join(words), ["en", "de", "fr", "es"][i // 5 % 4]))
+        labels.append((i, int(not bad)))
+    got = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(0, 1500, 5))
