@@ -61,7 +61,7 @@ def _answer(text: str) -> str:
 def _read(rows: list) -> Passages:
     found = Passages([], [], [], None)
     for row in rows:
-        words = scan_words(pa.array([row.text, row.answer if row.answer is not None else _answer(row.text)]), lower=True)
+        words = scan_words(pa.array([row.text, row.answer if row.answer is not None else _answer(row.text)]))
         keys, answer = words.key[: words.first[1]], words.key[words.first[1] :]
         for i in range(0, len(keys), PIECE):
             piece = keys[i : i + PIECE] if i == 0 or len(keys) - i >= PIECE // 2 else keys[-PIECE:]
@@ -83,7 +83,7 @@ def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(terms), np.int64), 0
         for block in blocks(batches):
-            words = scan_words(block.column("text"), lower=True)
+            words = scan_words(block.column("text"))
             at = _place(terms, words.key)
             pairs = np.unique(words.text[at >= 0] * len(terms) + at[at >= 0])
             total += np.bincount(pairs % len(terms), minlength=len(terms))
@@ -150,7 +150,7 @@ def _search(texts: DataFrame, block: Passages, item_type: str, id_type: str) ->
         known = sent.value
         norms = np.sqrt((known.latent**2).sum(axis=1))
         for batch in blocks(batches):
-            words = scan_words(batch.column("text"), lower=True)
+            words = scan_words(batch.column("text"))
             term = _place(known.terms, words.key)
             bound = np.concatenate([[0], np.cumsum(np.where(term >= 0, known.bound[term], 0))])
             text = words.text
@@ -189,14 +189,14 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where whole texts of ``documents`` (doc_id, text) hold passages of ``benchmark``.
 
     ``benchmark`` has item_id, text and, if known, answer; else the last sentence is the
-    answer.  Items without words are left out.  Returns row (``xxhash64`` of doc_id and
+    answer.  Items without words are left out; case makes no difference in any script.  Returns row (``xxhash64`` of doc_id and
     text), doc_id, item_id, share (of the passage in the longest common subsequence), answered,
     cosine and first_word (of the window), one row for each row of ``documents`` and item.
     """
     spark = documents.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("item_id", "text", answer.alias("answer"))
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("item_id", F.lower("text").alias("text"), F.lower(answer).alias("answer"))
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.lower("text").alias("text"))
     types = dict(items.dtypes)["item_id"], dict(documents.dtypes)["doc_id"]
     found, held = [], []
 

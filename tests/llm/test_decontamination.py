@@ -35,6 +35,13 @@ def test_planted_passages_are_found_and_others_are_not(spark):
     assert benchmark_passages(documents.limit(0), benchmark).count() == 0
 
 
+def test_capitals_with_accents(spark):
+    passage = "élève créé où été forêt âgée thé après à l'école. Réponse: déjà là"  # made up
+    documents = spark.createDataFrame([(1, passage.upper()), (2, passage), (3, "rien")], "doc_id long, text string")
+    for benchmark in (spark.createDataFrame([(7, passage)], "item_id long, text string"), spark.createDataFrame([(7, passage.upper(), "DÉJÀ LÀ")], "item_id long, text string, answer string")):
+        assert {(r.doc_id, r.share, r.answered) for r in benchmark_passages(documents, benchmark).collect()} == {(1, 1.0, True), (2, 1.0, True)}
+
+
 def test_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
