@@ -5,8 +5,9 @@ A window's MinHash values are looked up among those of the templates' windows; a
 that holds a template's shingle shares each value with probability one fifth or more, so
 64 single-value bands miss it with a probability below one in a million.  Each retrieved
 template is then measured on the words around the window: the share of its shingles that
-they contain.  Templates are few and known, so they go to every task, and texts stay
-where they are.
+they contain.  A template of fewer than five words is one shingle of its own length, which
+is looked up directly.  Templates are few and known, so they go to every task, and texts
+stay where they are.
 """
 
 from __future__ import annotations
@@ -17,17 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.llm.words import blocks, mix, scan_words, stretch_keys
+from tallystream.llm.words import Words, blocks, mix, scan_words, stretch_keys
 
 SHINGLE, WINDOW_SHINGLES, BANDS = 5, 5, 64
 
 #: Common notices by SPDX identifier, as authors put them into files.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": [
+        "Apache License 2.0",
+        "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "MIT": [
+        "MIT License",
+        "MIT License.",
+        "The MIT License (MIT)",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -38,19 +44,35 @@ TEMPLATES = {
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "GPL-2.0": ["it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "LGPL-3.0": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "AGPL-3.0": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": [
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "EPL-2.0": ["terms of the Eclipse Public License 2.0 which is available at", "terms of the Eclipse Public License v. 2.0 which is available at"],
+    "EPL-1.0": ["the Eclipse Public License v1.0 which accompanies this distribution"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved.", "All rights reserved"],
 }
 
+#: Identifiers that tags use for a license besides its name above.
+TAGS = {name: [name, f"{name}-only", f"{name}-or-later", f"{name}+"] for name in ("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0")}
+TAGS["BSD"] = ["BSD-2-Clause", "BSD-3-Clause"]
+
+TEMPLATES = {name: texts + [f"SPDX-License-Identifier: {tag}" for tag in TAGS.get(name, [name])] for name, texts in NOTICES.items()}
+
 _TURNS = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def _shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the shingles of all texts, and each text's first."""
-    words = scan_words(pa.array(texts), lower=True)
+    words = scan_words(pa.array(texts, pa.string()), lower=True)
     at = words.windows(SHINGLE)
     return stretch_keys(words.key, at, at + SHINGLE), np.searchsorted(at, words.first)
 
@@ -61,18 +83,33 @@ def _minima(keys: np.ndarray, begin: np.ndarray, turn: np.uint64) -> np.ndarray:
 
 
 class Templates:
-    """The templates' shingles and MinHash values."""
+    """The templates' shingles and MinHash values, and the keys of short templates."""
 
     def __init__(self, templates: dict[str, list[str]]):
-        self.names = [name for name, texts in templates.items() for _ in texts]
-        keys, first = _shingles([text for texts in templates.values() for text in texts])
+        named = [(name, text) for name, texts in templates.items() for text in texts]
+        words = scan_words(pa.array([text for _, text in named], pa.string()), lower=True)
+        if not all(words.counts):
+            raise ValueError("a template needs a word")
+        self.short: dict[int, dict[int, list[str]]] = {}  #: by length and key, the licenses
+        for i in np.flatnonzero(words.counts < SHINGLE).tolist():
+            key = int(stretch_keys(words.key, words.first[i : i + 1], words.first[i + 1 : i + 2])[0])
+            self.short.setdefault(int(words.counts[i]), {}).setdefault(key, []).append(named[i][0])
+        named = [x for x, n in zip(named, words.counts) if n >= SHINGLE]
+        self.names = [name for name, _ in named]
+        keys, first = _shingles([text for _, text in named])
         self.shingles = [np.unique(keys[a:b]) for a, b in zip(first, first[1:])]
         self.lengths = (np.diff(first) + SHINGLE - 1).tolist()
-        if not all(map(len, self.shingles)):
-            raise ValueError(f"a template needs {SHINGLE} words or more")
         begin = [np.arange(a, b, WINDOW_SHINGLES) for a, b in zip(first, first[1:])]
         self.owner = np.repeat(np.arange(len(begin)), [len(x) for x in begin])
-        self.values = [_minima(keys, np.concatenate(begin), turn) for turn in _TURNS]
+        self.values = [_minima(keys, np.concatenate(begin), turn) for turn in _TURNS] if begin else []
+
+    def whole(self, words: Words) -> Iterator[tuple[int, str]]:
+        """First word and license of each stretch that equals a short template."""
+        for length, licenses in self.short.items():
+            at = words.windows(length)
+            keys = stretch_keys(words.key, at, at + length)
+            for i in np.flatnonzero(np.isin(keys, np.array(list(licenses), np.uint64))).tolist():
+                yield from ((int(at[i]), name) for name in licenses[int(keys[i])])
 
     def retrieved(self, keys: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Pairs of window and template that share a MinHash value, ordered, as rows."""
@@ -90,10 +127,11 @@ def license_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
     """License notices in the whole texts of ``documents`` (doc_id, text).
 
     A notice is found where a stretch as long as the template contains ``containment`` of
-    its five-word shingles; words differ only if they do beyond the case of A-Z.  Returns
+    its five-word shingles, or equals a template of fewer words; words differ only if they do
+    beyond the case of A-Z.  Returns
     doc_id, license, first_word (of the best stretch; of equal ones the first) and
-    containment, one row for each row of ``documents`` and license found.  Null and short
-    texts have none.
+    containment, one row for each row of ``documents`` and license found.  Null texts
+    have none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +139,14 @@ def license_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
         for block in blocks(batches):
             words = scan_words(block.column("text"), lower=True)
             at = words.windows(SHINGLE)
-            if not len(at):
-                continue
             keys, text = stretch_keys(words.key, at, at + SHINGLE), words.text[at]
             begin = np.flatnonzero((at - words.first[text]) % WINDOW_SHINGLES == 0)
             best: dict[tuple[int, str], tuple[float, int]] = {}
-            for window, template in known.retrieved(keys, begin).tolist():
+            for word, name in known.whole(words):
+                row = int(np.searchsorted(words.first, word, "right")) - 1
+                found = (1.0, int(words.first[row]) - word)
+                best[row, name] = max(best.get((row, name), found), found)
+            for window, template in known.retrieved(keys, begin).tolist() if len(at) else []:
                 row, size = text[begin[window]], known.lengths[template] - SHINGLE + 1
                 low, high = np.searchsorted(text, [row, row + 1])
                 low, high = max(low, begin[window] - size), min(high, begin[window] + size + WINDOW_SHINGLES)

@@ -6,17 +6,18 @@ import re
 from tallystream.llm.licenses import TEMPLATES, license_notices
 
 
-def shingled(text):
+def shingled(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
 
 
 def found(text):
     """Best containment and first word for each license, by trying every stretch."""
-    mine, best = shingled(text), {}
+    by_size, best = {size: shingled(text, size) for size in range(1, 6)}, {}
     for name, texts in TEMPLATES.items():
         for template in texts:
-            wanted = shingled(template)
+            size = min(5, len(template.split()))
+            mine, wanted = by_size[size], shingled(template, size)
             for i, s in enumerate(mine):
                 share = len(set(mine[i : i + len(wanted)]) & set(wanted)) / len(set(wanted))
                 if s in wanted and share >= 0.8:
@@ -40,3 +41,20 @@ def test_notices_equal_search_of_every_stretch(spark):
     want = [(d, name, -i, share) for d, t in rows for name, (share, i) in found(t).items()]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert len(want) > 250
+
+
+def test_short_notices_and_close_families(spark):
+    lesser = "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"
+    texts = {
+        "Copyright A. Author. All rights reserved.": {"LicenseRef-All-Rights-Reserved"},
+        "MIT License": {"MIT"},
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": {"GPL-2.0"},
+        f"it {lesser}": {"LGPL-2.1"},
+        f"it {lesser.replace('; either version 2.1', ', either version 3')}": {"LGPL-3.0"},
+        f"it {lesser.replace('Lesser', 'Affero').replace('; either version 2.1', ', either version 3')}": {"AGPL-3.0"},
+        f"it {lesser.replace('Lesser ', '').replace('2.1', '2')}": {"GPL-2.0"},
+        "rights reserved": set(),
+    }
+    got = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [{r.license for r in got if r.doc_id == i} for i in range(len(texts))] == [*texts.values()]
+    assert license_notices(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), {"B": ["b"]}).first().first_word == 1
