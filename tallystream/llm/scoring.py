@@ -5,159 +5,84 @@ An arc leads from a state over a token to the next state and carries the token's
 log-probability; where a state has no arc for a token, its failure arc leads to the
 shorter context at a cost.  One pass from left to right scores a text.
 
-Every token has an entry, but only frequent n-grams have arcs.  "Frequent" is a share of
-all tokens, so at most one over that share of them exist, whatever the corpus holds, and
-the automaton can be sent to every task.  Counts of rare tokens grow with the corpus and
-stay in a table, to which the rare tokens of the texts are joined.
+Every n-gram of the training texts has its arc, however rare it is, so the automaton grows
+with the corpus and no task holds all of it.  Texts are dealt into chunks.  A chunk asks for
+the counts of its n-grams, which are added up over all chunks in ranges of their keys, and
+gets back the counts that make up its own part of the automaton.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallystream.llm.storage import stored
-from tallystream.llm.words import Words, blocks, scan_words
+from tallystream.llm.words import Words, blocks, scan_words, stretch_keys
 
-#: Least share of all tokens for a token's count to be sent along; at most 1,000,000 are.
-COMMON = 1e-6
-#: Least share for a token to have arcs (at most 100,000), and for an n-gram (500,000 of each length).
-IN_ARCS, ARC = 1e-5, 2e-6
 ORDER = 3
-DISCOUNT = 0.75
+#: Weight of the shorter context's probability, in tokens, in contexts of one and two tokens.
+PRIOR = 10.0, 5.0
 
 #: Keys of the token that ends a text, and of the context before its first token.
 END, START = np.uint64(1), np.uint64(2)
-#: Tokens that a task counts before it passes counts on.
-CHUNK = 4_000_000
+#: Bytes of text in a chunk, and for each range of keys.
+CHUNK_BYTES, RANGE_BYTES = 3 << 20, 8 << 20
+#: Bits of an n-gram's key; the lowest tells whether it is a token.
+KEY_BITS = 54
+#: Whether Spark removes an execution's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all texts' tokens, each text's words and then its end; and where texts begin."""
-    return np.insert(words.key, words.first[1:], END), words.first + np.arange(len(words.first))
+    """Keys of all texts' tokens, each a start, the text's words and its end; and where texts begin."""
+    texts = len(words.first) - 1
+    key = np.insert(words.key, np.repeat(words.first, 2)[1:-1], np.tile([START, END], texts))
+    return key, words.first + 2 * np.arange(texts + 1)
 
 
-def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
+def ngrams(key: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the n-grams of each length within texts, and the index of each one's last token."""
+    place = np.arange(len(key)) - np.repeat(first[:-1], np.diff(first))
+    keys, last = [], []
+    for n in range(1, ORDER + 1):
+        at = np.flatnonzero(place >= n - 1)
+        gram = stretch_keys(key, at - n + 1, at + 1) >> np.uint64(64 - KEY_BITS)
+        keys.append(gram & ~np.uint64(1) | (np.uint64(n == 1) * (key[at] != START)).astype(np.uint64))
+        last.append(at)
+    return keys, last
 
 
-def _lookup(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Index of each key in the ordered table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned values, compressed byte by byte of their width; the number of both comes first."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return np.array([width, len(values)], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _counts(texts: DataFrame, known: list[np.ndarray]) -> DataFrame:
-    """Counts of tokens, or of n-grams one longer than the longest in ``known``.
+def unpacked(data: bytes) -> np.ndarray:
+    width, size = np.frombuffer(data, "<u4", 2).tolist()
+    wide = np.zeros((size, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(pa.decompress(data[8:], width * size, "zstd"), np.uint8).reshape(width, size).T
+    return wide.view("<u8")[:, 0]
 
-    ``known`` has the ordered keys of kept tokens, pairs and so on.  An n-gram counts only
-    if its first and last parts are kept; its key is made of the index of the first part
-    and of the last token.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for block in blocks(batches):
-            key, first = tokens(scan_words(block.column("text"), lower=True))
-            if known:
-                key = ngram_keys(key, first, known)[0]
-            held.append(key)
-            size += len(key)
-            if size > CHUNK:
-                yield _counted(held)
-                held, size = [], 0
-        if size:
-            yield _counted(held)
-
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def ngram_keys(key: np.ndarray, first: np.ndarray, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the n-grams one longer than ``known``, over texts that a start precedes."""
-    key = np.insert(key, first[:-1], START)
-    token = _lookup(known[0], key)
-    part, last = token, key
-    for table in known[1:]:
-        last = np.where((np.roll(part, 1) >= 0) & (token >= 0) & (key != START), np.roll(part, 1) * len(known[0]) + token, -1)
-        last[:1] = -1
-        part = np.where(last >= 0, _lookup(table, last), -1)
-    use = (part[:-1] >= 0) & (part[1:] >= 0) & (key[1:] != START)
-    return (part[:-1] * len(known[0]) + token[1:])[use].astype(np.int64), token
-
-
-class Automaton:
-    """States, arcs and failure arcs, built from counts of kept n-grams."""
-
-    def __init__(self, known: list[np.ndarray], counts: list[np.ndarray], unigram: np.ndarray):
-        """``unigram``: the log10 probability of each token with arcs."""
-        self.tokens, size = known[0], len(known[0])
-        grams = [{(i,): int(n) for i, n in enumerate(counts[0])}]
-        for table, n in zip(known[1:], counts[1:]):
-            before = list(grams[-1])
-            grams.append({(*before[k // size], k % size): int(c) for k, c in zip(table.tolist(), n.tolist())})
-        chance = {(i,): 10.0**p for i, p in enumerate(unigram.tolist())}
-        back = {(): 1.0}
-
-        def probability(context: tuple, token: int) -> float:
-            factor = 1.0
-            while (*context, token) not in chance:
-                factor *= back.get(context, 1.0)
-                context = context[1:]
-            return factor * chance[(*context, token)]
-
-        for longer, shorter in zip(grams[1:], grams):
-            kept, lower = {}, {}
-            for gram, n in longer.items():
-                context = gram[:-1]
-                lower[context] = lower.get(context, 0.0) + probability(context[1:], gram[-1])
-                kept[context] = kept.get(context, 0.0) + (n - DISCOUNT) / shorter[context]
-            for gram, n in longer.items():
-                chance[gram] = (n - DISCOUNT) / shorter[gram[:-1]]
-            for context in kept:
-                back[context] = max(1 - kept[context], 1e-9) / max(1 - lower[context], 1e-9)
-        state = {context: i for i, context in enumerate(sorted(back, key=len))}
-
-        def longest(gram: tuple) -> int:
-            while gram not in state:
-                gram = gram[1:]
-            return state[gram]
-
-        self.fail = [longest(c[1:]) for c in state]
-        self.fail_cost = [math.log10(back[c]) for c in state]
-        self.start = longest((int(_lookup(self.tokens, np.array([START]))[0]),)) if START in self.tokens else 0
-        self.arcs = {state[g[:-1]] * size + g[-1]: (longest(g[-ORDER + 1 :]), math.log10(p)) for g, p in chance.items() if g[:-1] in state}
-
-    def score(self, text: list[int]) -> float:
-        """Log10 probability of a text; of tokens without arcs (-1), only the backoff."""
-        arcs, fail, cost, size = self.arcs, self.fail, self.fail_cost, len(self.tokens)
-        state, total = self.start, 0.0
-        for token in text:
-            if token < 0:
-                while state:
-                    total += cost[state]
-                    state = fail[state]
-                continue
-            while (arc := arcs.get(state * size + token)) is None:
-                total += cost[state]
-                state = fail[state]
-            state = arc[0]
-            total += arc[1]
-        return total
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ordered keys and counts of the entries with at least ``least`` occurrences."""
-    found = counts.where(F.col("n") >= least).toPandas()
-    keys = found["key"].to_numpy(np.int64)
-    order = np.argsort(keys.view(np.uint64))
-    return keys[order], found["n"].to_numpy(np.int64)[order]
+def probabilities(counts: list[np.ndarray], first: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """The weight of every token's path through the automaton: its probability after two others.
+
+    ``counts`` has for each length the count of the n-gram that ends at a token, ``base`` the
+    probability of the token alone.  An n-gram with a count has an arc; without one only the
+    failure arc's cost is left, the prior's share in its context, times the path from there.
+    """
+    place = np.arange(len(base)) - np.repeat(first[:-1], np.diff(first))
+    chance = base
+    for n, prior in enumerate(PRIOR, 1):
+        context = np.roll(counts[n - 1], 1)
+        chance = np.where(place >= n, (counts[n] + prior * chance) / (context + prior), chance)
+    return chance
 
 
 def scored(documents: DataFrame) -> DataFrame:
@@ -166,74 +91,92 @@ def scored(documents: DataFrame) -> DataFrame:
     The model learns from rows whose ``crc32(doc_id)`` is not a multiple of ten; the others,
     with those that have no doc_id, are held out.  A null text has only its end.  Returns
     doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (log10 probability by smoothed token counts alone) and score (by the model).  Without
-    training rows both scores are those of unseen tokens.
+    (log10 probability by smoothed token counts alone) and score (by the model).  Pairs and
+    triples of a training text don't count for itself, so its score compares with those of
+    held-out texts.  Without training rows both scores are those of unseen tokens.
     """
     out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    texts = documents.select("doc_id", out.alias("held_out"), "text")
-    training = texts.where("NOT held_out").select("text")
-    counts = stored(_counts(training, []))
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    floor = math.log10(total + 0.1 * (distinct + 1)) if total else math.log10(0.1)
-
-    common, common_n = _frequent(counts, max(COMMON * total, 1))
-    common = common.view(np.uint64)
-    unigram = np.log10(common_n + 0.1) - floor
-    use = common_n >= IN_ARCS * total
-    ends = common_n[common == END]
-    known, sizes = [np.append(common[use], START)], [np.append(common_n[use], ends if len(ends) else 1)]
-    order = np.argsort(known[0])
-    known, sizes = [known[0][order]], [sizes[0][order]]
-    arc_unigram = np.append(unigram[use], -99.0)[order]
-    for _ in range(1, ORDER):
-        keys, n = _frequent(_counts(training, known), max(ARC * total, 2))
-        known.append(keys)
-        sizes.append(n)
-    model = documents.sparkSession.sparkContext.broadcast((common, unigram, Automaton(known, sizes, arc_unigram)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, unigram, automaton = model.value
-        for block in blocks(batches):
-            key, first = tokens(scan_words(block.column("text"), lower=True))
-            text = np.repeat(np.arange(len(block)), np.diff(first))
-            at = _lookup(common, key)
-            alone = np.where(at >= 0, unigram[at] if len(unigram) else 0.0, -1 - floor)
-            arc = _lookup(automaton.tokens, key)
-            sums = lambda x: np.bincount(text, x, len(block))
-            base = sums(alone)
-            outside = sums(np.where(arc < 0, alone, 0.0))
-            ids = arc.tolist()
-            path = [automaton.score(ids[a:b]) for a, b in zip(first.tolist(), first[1:].tolist())]
-            rare = np.flatnonzero(at < 0)
-            begin = np.searchsorted(rare, first).astype(np.int32)
-            yield pa.record_batch(
-                [
-                    block.column("doc_id"),
-                    block.column("held_out"),
-                    pa.array(np.diff(first)),
-                    pa.array(sums(at >= 0).astype(np.int64)),
-                    pa.array(base),
-                    pa.array(outside + path),
-                    pa.ListArray.from_arrays(pa.array(begin), pa.array(key[rare].view(np.int64))),
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_common", "base", "path", "rare"],
-            )
-
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    parts = texts.mapInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_common long, base double, path double, rare array<long>")
-    parts = stored(parts.withColumn("row", F.monotonically_increasing_id()))
-    seen = parts.select("row", F.explode("rare").alias("key")).join(counts, "key")
-    gains = seen.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.1) + 1).alias("gain"))
-    more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
-    return parts.join(gains, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_common") + more).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + gain).alias("base_score"),
-        (F.col("path") + gain).alias("score"),
-    )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for block in blocks(batches, size=CHUNK_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(block), chunk)), pa.array(np.arange(len(block))), *block.columns], ["chunk", "at", *block.schema.names])
+            chunk += 1
+
+    texts = stored(documents.select("doc_id", out.alias("held_out"), "text").mapInArrow(deal, f"chunk long, at long, doc_id {id_type}, held_out boolean, text string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size // RANGE_BYTES).bit_length()
+    shift = np.uint64(KEY_BITS - bits)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The n-grams of each part of a chunk that is read at once, and their training counts."""
+        for batch in batches:
+            chunk = batch.column("chunk").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(chunk)]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+                key, first = tokens(scan_words(part.column("text"), lower=True))
+                keys, last = ngrams(key, first)
+                learnt = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
+                found, which = np.unique(np.concatenate(keys), return_inverse=True)
+                n = np.bincount(which, learnt[np.concatenate(last)], len(found)).astype(np.uint64)
+                ranges = (found >> shift).astype(np.int64)
+                begin = np.flatnonzero(np.diff(ranges, prepend=-1))
+                rows = [(int(ranges[a]), packed(np.diff(found[a:b], prepend=found[a] >> shift << shift)), packed(n[a:b])) for a, b in zip(begin, [*begin[1:], len(found)])]
+                same = lambda name: pa.array([part.column(name)[0].as_py()] * len(rows), pa.int64())
+                yield pa.RecordBatch.from_arrays([same("chunk"), same("at"), *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary())))], ["chunk", "at", "range", "keys", "n"])
+
+    def add(asked: pa.Table) -> pa.Table:
+        """Counts over all chunks for each request in a range of keys, and sums over its tokens."""
+        low = np.uint64(asked["range"][0].as_py()) << shift
+        keys = [np.cumsum(unpacked(k.as_py())) + low for k in asked["keys"]]
+        found, which = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(which, np.concatenate([unpacked(k.as_py()) for k in asked["n"]]), len(found)).astype(np.uint64)
+        ends = np.cumsum([len(k) for k in keys])
+        token = n[found & np.uint64(1) == 1]
+        once = lambda x: pa.array([int(x)] + [0] * (len(keys) - 1), pa.int64())
+        answers = pa.array([packed(n[w]) for w in np.split(which, ends[:-1])], pa.binary())
+        return pa.table([asked["chunk"], asked["at"], asked["range"], answers, once(token.sum()), once((token > 0).sum())], ["chunk", "at", "range", "n", "tokens", "distinct"])
+
+    asked = texts.mapInArrow(ask, "chunk long, at long, range long, keys binary, n binary")
+    conf = documents.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")  # the requests are the largest data here, and nothing reads them again
+    try:
+        counts = stored(asked.groupBy("range").applyInArrow(add, "chunk long, at long, range long, n binary, tokens long, distinct long"))
+    finally:
+        conf.set(CLEAN_UP, before)
+    total, distinct = (x or 0 for x in counts.agg(F.sum("tokens"), F.sum("distinct")).first())
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at").combine_chunks()
+        answers = answers.sort_by([("at", "ascending"), ("range", "ascending")])
+        begins, parts = np.unique(answers["at"].to_numpy(), return_index=True)
+        result = []
+        for begin, end, a, b in zip(begins, [*begins[1:], len(rows)], parts, [*parts[1:], len(answers)]):
+            part = rows.slice(begin, end - begin).combine_chunks()
+            key, first = tokens(scan_words(part["text"].combine_chunks(), lower=True))
+            text = np.repeat(np.arange(len(part)), np.diff(first))
+            held_out = part["held_out"].to_numpy()
+            keys, last = ngrams(key, first)
+            found, which = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.concatenate([unpacked(x.as_py()) for x in answers["n"][a:b]]).astype(np.float64)[which]
+            _, own, times = np.unique(text[np.concatenate(last)] * len(found) + which, return_inverse=True, return_counts=True)
+            others = n - np.where(held_out[text[np.concatenate(last)]], 0, times[own])
+            by_length = []
+            for x, at in zip(np.split(others, np.cumsum([len(k) for k in keys])[:-1]), last):
+                by_length.append(np.zeros(len(key)))
+                by_length[-1][at] = x
+            alone = n[: len(key)]
+            base = (alone + 0.1) / (total + 0.1 * (distinct + 1))
+            use = key != START
+            sums = lambda x: np.bincount(text[use], x[use], len(part))
+            columns = [np.diff(first) - 1, sums(alone > 0).astype(np.int64), np.full(len(part), total), sums(np.log10(base)), sums(np.log10(probabilities(by_length, first, base)))]
+            result.append(pa.table([part["doc_id"], part["held_out"], *map(pa.array, columns)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.concat_tables(result)
+
+    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return texts.groupBy("chunk").cogroup(counts.select("chunk", "at", "range", "n").groupBy("chunk")).applyInArrow(score, schema)
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:

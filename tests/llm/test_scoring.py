@@ -44,23 +44,37 @@ def test_base_scores_and_held_out_gain(spark):
 
 def test_probabilities_of_a_context_sum_to_one():
     rng = random.Random(1)
-    texts = [[rng.choice([0, 0, 1, 2, 3]) for _ in range(60)] for _ in range(30)]
-    keys = [np.append(np.array(t, np.uint64) + np.uint64(10), scoring.END) for t in texts]
-    key, first = np.concatenate(keys), np.cumsum([0, *map(len, keys)])
-    known = [np.array([scoring.END, scoring.START, 10, 11, 12, 13], np.uint64)]
-    one = np.array([(key == k).sum() for k in known[0]])
-    one[1] = len(texts)
-    sizes = [one]
-    for least in (30, 20):
-        found, n = np.unique(scoring.ngram_keys(key, first, known)[0], return_counts=True)
-        known.append(found[n >= least])
-        sizes.append(n[n >= least])
-    chance = one / (one.sum() - one[1])
-    chance[1] = 1e-99
-    model = scoring.Automaton(known, sizes, np.log10(chance))
-    for context in itertools.chain([[]], [[a] for a in range(2, 6)], itertools.product(range(2, 6), repeat=2), itertools.product(range(2, 6), repeat=3)):
-        before = model.score(list(context))
-        assert math.isclose(sum(10 ** (model.score([*context, t]) - before) for t in range(6)), 1, rel_tol=1e-6)
+    texts = [["<", *(rng.choice("aabcd") for _ in range(60)), ">"] for _ in range(30)]
+    counts = Counter(tuple(t[i : i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(map(len, texts)) - len(texts)
+    for context in itertools.chain(["<"], *(itertools.product("<", *["abcd"] * n) for n in (1, 2, 3))):
+        chances = []
+        for token in "abcd>":
+            text = [*context, token]
+            by_length = [np.array([counts[tuple(text[i - n : i + 1])] if i >= n else 0 for i in range(len(text))], float) for n in range(3)]
+            chances.append(scoring.probabilities(by_length, np.array([0, len(text)]), by_length[0] / total)[-1])
+        assert math.isclose(sum(chances), 1, rel_tol=1e-6)
+
+
+def test_rare_pairs_and_triples_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "RANGE_BYTES", 1 << 18)
+    rng = random.Random(3)  # made-up texts: a few known phrases in much filler
+    rows = [(i, "x " * 100_000) for i in range(20)]
+    rows += [(100 + i, " ".join(rng.choice(["one two three", "two four", "five one two"]) for _ in range(3))) for i in range(40)] + [(None, "one two three")]
+    got = {r.doc_id: r for r in scoring.scored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    grams = lambda text: Counter(tuple(t[i : i + n]) for t in [["<", *tokenised(text)]] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    model = sum((grams(text) for d, text in rows if not got[d].held_out), Counter())
+    total, distinct = got[None].train_tokens, sum(len(g) == 1 for g in model) - 1
+    for d, text in rows[20:]:
+        c, t, score = model if got[d].held_out else model - grams(text), ["<", *tokenised(text)], 0
+        for i in range(1, len(t)):
+            p = (model[(t[i],)] + 0.1) / (total + 0.1 * (distinct + 1))
+            p = (c[(t[i - 1], t[i])] + 10 * p) / (c[(t[i - 1],)] + 10)
+            if i > 1:
+                p = (c[tuple(t[i - 2 : i + 1])] + 5 * p) / (c[tuple(t[i - 2 : i])] + 5)
+            score += math.log10(p)
+        assert math.isclose(got[d].score, score, rel_tol=1e-9)
+    assert got[None].score > 0.5 * got[None].base_score
 
 
 @pytest.mark.parametrize("rows", [[], [(0, "x")]])
