@@ -129,7 +129,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float = 0.05, error:
     broken = F.transform("rules", lambda r: F.coalesce(F.element_at(reached, r["measure"]) >= r["cutoff"], F.lit(False)))
     tested = (
         labelled.where((half == 1) & F.col("good"))
-        .join(proposed, "stratum")
+        .join(F.broadcast(proposed), "stratum")  # one row for each stratum
         .select("stratum", "rules", F.array_position(broken, True).alias("first"))
         .groupBy("stratum")
         .agg(F.first("rules").alias("rules"), F.count("*").alias("n"), F.array(*[F.count_if(F.col("first").between(1, i + 1)) for i in range(len(MEASURES))]).alias("lost"))
