@@ -88,10 +88,11 @@ class Words:
         return np.flatnonzero(left >= length)
 
 
-def scan_words(texts: pa.Array, lower: bool = False) -> Words:
+def scan_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
     """Finds the words of a text column; null counts as empty.
 
-    ``lower`` gives words that differ only in the case of A-Z the same key.
+    ``lower`` gives words that differ only in the case of A-Z the same key.  ``between``
+    says for each of the 256 bytes whether it lies between words.
     """
     if texts.null_count:
         texts = pc.fill_null(texts, "")
@@ -100,7 +101,7 @@ def scan_words(texts: pa.Array, lower: bool = False) -> Words:
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
