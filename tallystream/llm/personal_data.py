@@ -111,7 +111,8 @@ class Graph:
         """Numbers of the features of each word: its form, its run's digits, and the words around."""
         digits = np.array([len(_DIGITS.findall(w)) for w in self.word], np.int64)
         run = np.cumsum(self.links[:, 0] < 0)
-        total = np.bincount(run, digits, minlength=1)[run].astype(int).tolist()
+        # A whole card number counts alone, whatever stands beside it.
+        total = np.where(digits < 12, np.bincount(run, digits, minlength=1)[run], digits).astype(int).tolist()
         out = []
         for word, (before, after), n in zip(self.word, around, total):
             bare = _EDGE.sub("", word).lstrip("+")
