@@ -28,7 +28,7 @@ TRIE_PHRASES = 1_000_000
 FILTER_BITS = 27
 
 #: Different phrases that a task adds up before it passes them on.
-HELD = 1 << 20
+HELD = 1 << 18
 
 _PIECE_END, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\v\f\r")] = True
@@ -240,7 +240,7 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, top:
     rank (by score, a, then phrase), phrase, a, l, r, n (all words of the language) and score.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = stored(texts.mapInArrow(_vocabulary, "lang string, phrase binary, text string, n long").groupBy("lang", "phrase").agg(F.first("text").alias("text"), F.sum("n").alias("n")))
+    words = stored(texts.mapInArrow(_vocabulary, "lang string, phrase binary, text string, n long").groupBy("lang", "phrase", "text").agg(F.sum("n").alias("n")))
     level = words.where(F.col("n") >= min_count).select("lang", "phrase")
     frequent = level
     for length in range(2, max_words + 1):

@@ -30,13 +30,16 @@ def double_array(parent: np.ndarray, symbol: np.ndarray, roots: int) -> tuple[np
         children = order[a:b]
         c = symbol[children]
         while True:
-            if at + 64 + width > len(used):
+            if at + 256 + width > len(used):
                 used = np.r_[used, np.zeros(len(used), bool)]
-            free = ~used[at + np.arange(64)[:, None] + c].any(1)
-            if free.any():
+            free = at + np.arange(256)
+            # Most places fail for one of the first few children.
+            for some in (c[:16], c[16:256], c[256:]):
+                free = free[~used[free[:, None] + some].any(1)]
+            if len(free):
                 break
-            at += 64
-        at += int(free.argmax())
+            at += 256
+        at = int(free[0])
         used[at + c] = True
         slot[children] = at + c
         base[parent[children[0]]] = at
