@@ -24,6 +24,9 @@ from tallystream.llm.words import Words, blocks, mix, scan_words
 #: Phrases in one trie; more phrases take more tries, each with a scan of its own.
 TRIE_PHRASES = 1_000_000
 
+#: A word takes two steps in a trie, by the quotient and the rest of its number: few symbols pack densely.
+DIGIT = 1024
+
 #: Bits of the filter that tells which shorter phrases passed.  Other phrases may slip through it, none is lost.
 FILTER_BITS = 27
 
@@ -145,10 +148,10 @@ def _built(table: pa.Table) -> pa.Table:
     longest = int(length.max())
     keys = np.frombuffer(b"".join(p.ljust(8 * longest, b"\0") for p in phrases), np.int64).reshape(-1, longest)
     real = np.arange(longest) < length[:, None]
-    alphabet = np.unique(keys[real])
-    symbols = np.where(real, np.searchsorted(alphabet, keys) + 1, 0)
+    number = np.searchsorted(np.unique(keys[real]), keys)
+    symbols = np.where(np.repeat(real, 2, 1), np.stack(np.divmod(number, DIGIT), 2).reshape(len(keys), -1) + 1, 0)
     roots = len(lang.dictionary)
-    node, parent, symbol = trie_nodes(lang.indices.to_numpy(), symbols, length, roots)
+    node, parent, symbol = trie_nodes(lang.indices.to_numpy(), symbols, 2 * length, roots)
     slot, base = double_array(parent, symbol, roots)
     of = np.full(len(parent), len(phrases))
     of[node] = np.arange(len(phrases))
@@ -160,7 +163,6 @@ def _built(table: pa.Table) -> pa.Table:
         "state": pa.array(slot),
         "base": pa.array(base),
         "above": pa.array(np.where(parent < 0, -1, slot[parent])),
-        "word": pa.array(np.r_[0, alphabet][symbol]),
     })
 
 
@@ -169,27 +171,32 @@ def _states(trie):
 
     def scan(batches):
         base, check, alphabet, roots = trie.value
-        counts, reached, waiting = np.zeros(len(check), np.int64), [], 0
+        counts, reached = np.zeros(len(check), np.int64), []
+
+        def add_up():
+            state, n = np.unique(np.concatenate([np.zeros(0, np.int64), *reached]), return_counts=True)
+            counts[state] += n
+            reached.clear()
+
         for words, joined, names, lang in _read(batches):
             key = words.key.view(np.int64)
-            symbol = np.searchsorted(alphabet, key)
-            symbol = np.where(alphabet[np.minimum(symbol, len(alphabet) - 1)] == key, symbol + 1, 0)
+            number = np.minimum(np.searchsorted(alphabet, key), len(alphabet) - 1)
+            known = alphabet[number] == key
+            digits = np.divmod(number, DIGIT)
             state = np.array([roots.get(x, -1) for x in names])[lang]
-            at = np.flatnonzero((symbol > 0) & (state >= 0))
+            at = np.flatnonzero(known & (state >= 0))
             state = state[at]
             while len(at):
-                slot = base[state] + symbol[at]
-                right = (check[slot] == state) & (symbol[at] > 0)
-                at, state = at[right], slot[right]
+                for digit in digits:
+                    slot = base[state] + digit[at] + 1
+                    right = (check[slot] == state) & known[at]
+                    at, state = at[right], slot[right]
                 reached.append(state)
-                waiting += len(state)
                 further = joined[at]
                 at, state = at[further] + 1, state[further]
-            if waiting > len(counts):
-                counts += np.bincount(np.concatenate(reached), minlength=len(counts))
-                reached, waiting = [], 0
-        if reached:
-            counts += np.bincount(np.concatenate(reached), minlength=len(counts))
+            if sum(map(len, reached)) > HELD:
+                add_up()
+        add_up()
         state = np.flatnonzero(counts)
         for a in range(0, len(state), 100_000):
             part = state[a : a + 100_000]
@@ -203,19 +210,19 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     tries = -(-phrases.count() // TRIE_PHRASES)
     # Phrases with the same first two words share a trie, which then holds the phrases they extend.
     shard = F.pmod(F.xxhash64("lang", F.substring("phrase", 1, 16)), F.lit(max(tries, 1))).cast("long")
-    nodes = stored(phrases.select("lang", "phrase", shard.alias("shard")).groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase binary, state long, base long, above long, word long"))
+    nodes = stored(phrases.select("lang", "phrase", shard.alias("shard")).groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase binary, state long, base long, above long"))
     context, counted = texts.sparkSession.sparkContext, None
     for k in range(tries):
-        table = nodes.where(F.col("shard") == k).select("lang", "state", "base", "above", "word").toArrow()
+        table = nodes.where(F.col("shard") == k).select("lang", "phrase", "state", "base", "above").toArrow()
         if not table.num_rows:
             continue
-        state, word, above = (table[c].to_numpy() for c in ("state", "word", "above"))
-        alphabet = np.unique(word[above >= 0])
-        base, check = np.zeros(state.max() + 1, np.int64), np.full(state.max() + len(alphabet) + 2, -1)
+        state, above = table["state"].to_numpy(), table["above"].to_numpy()
+        alphabet = np.unique(np.frombuffer(b"".join(table["phrase"].drop_null().to_pylist()), np.int64))
+        size = max(state.max(), table["base"].to_numpy().max() + max(DIGIT, len(alphabet) // DIGIT + 1)) + 1
+        base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         base[state], check[state] = table["base"].to_numpy(), above
-        check = np.r_[check, np.full(max(0, base.max() + len(alphabet) + 1 - len(check)), -1)].astype(np.int32)
         roots = dict(zip(table["lang"].filter(pa.array(above < 0)).to_pylist(), state[above < 0].tolist()))
-        sent = context.broadcast((base.astype(np.int32), check, alphabet, roots))
+        sent = context.broadcast((base, check, alphabet, roots))
         sums = texts.mapInArrow(_states(sent), "state long, n long").groupBy("state").agg(F.sum("n").alias("f"))
         found = stored(nodes.where((F.col("shard") == k) & F.col("phrase").isNotNull()).join(sums, "state").select("lang", "phrase", "f"))
         counted = found if counted is None else counted.union(found)

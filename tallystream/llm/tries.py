@@ -25,10 +25,12 @@ def double_array(parent: np.ndarray, symbol: np.ndarray, roots: int) -> tuple[np
     first = np.flatnonzero(np.r_[True, np.diff(parent[order]) != 0]) if len(order) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(order)] if len(order) else first
     single = last - first == 1
-    at = roots
+    at, most = roots, len(parent)
     for a, b in zip(first[~single].tolist(), last[~single].tolist()):
         children = order[a:b]
         c = symbol[children]
+        if 2 * len(c) <= most:  # small enough for gaps that were passed over
+            at, most = roots, len(c)
         while True:
             if at + 256 + width > len(used):
                 used = np.r_[used, np.zeros(len(used), bool)]
