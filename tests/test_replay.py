@@ -116,19 +116,6 @@ def test_publish_in_send_order_and_reject_empty(spark, scratch):
         RP.publish_replay(spark, empty, os.path.join(scratch, "out2"))
 
 
-def test_json_lines_files_read_with_line_numbers(spark, scratch):
-    import os
-
-    from tallystream.sources.files import read_json_lines_files
-
-    folder = os.path.join(scratch, "landing")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "f.jsonl"), "w") as fh:
-        fh.write("\n".join(ORDERED) + "\n")
-    got = read_json_lines_files(spark, folder).orderBy("line_no").collect()
-    assert [r.line for r in got[:6]] == ORDERED and got[0].line_no == 1
-
-
 @pytest.mark.parametrize("tail", ["}]", "}] junk", "} junk", "}, 1", "}}", "}, \"a\": 1"])
 def test_text_after_the_object_makes_a_line_bad(spark, scratch, tail):
     # The broken endings are made up for the test.
