@@ -21,10 +21,13 @@ from tallystream.operators.running import running_max
 
 _WS = r"(?U)"
 
-# Year, month, day, hour, minute, second, fraction and zone; separators are all there or all left out.
+# The common form, which one strict parse reads.
+PLAIN_DATE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
+
+# Any ISO-8601 date (by month, week or day of the year), hour, minute, second, fraction and zone.
 ISO_DATE_TIME = (
-    r"^(\d{4})(?:-(?=\d\d-)|(?=\d{4}T))(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d{1,9}))?)?"
-    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+    r"^(\d{4}-\d\d-\d\d|\d{8}|\d{4}-?W\d\d(?:-?[1-7])?|\d{4}-?\d{3})T"
+    r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,9}))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
 
@@ -58,19 +61,38 @@ def single_object_text(text: Column) -> Column:
 def source_time(ts_text: Column) -> Column:
     """The instant named by an ISO-8601 date-time with ``Z`` or a numeric offset, at microseconds.
 
-    Takes the extended and the basic form, times without seconds, fractions after a point
-    or comma, and offsets of hours or hours and minutes, with or without a colon.  The
-    text is brought to one form and parsed strictly, so impossible dates give null.
+    Text in the common form is parsed at once.  Only other text takes the long way, which also
+    reads the basic form, dates by week or day of the year, times without minutes or seconds,
+    24:00 as the end of a day, and offsets without a colon.  Impossible dates and times give null.
     """
     up = F.upper(ts_text)
+    plain = F.when(up.rlike(PLAIN_DATE_TIME), F.try_to_timestamp(up, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
+    return F.coalesce(plain, F.when(up.rlike(ISO_DATE_TIME), _rare_time(up)))
+
+
+def _rare_time(up: Column) -> Column:
+    """The instant of text in any form of ``ISO_DATE_TIME``."""
     part = lambda i: F.regexp_extract(up, ISO_DATE_TIME, i)
-    second = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    zone = F.when(part(8) == "Z", F.lit("+00:00")).otherwise(
-        F.concat(F.substring(part(8), 1, 3), F.lit(":"), F.rpad(F.regexp_replace(F.substring(part(8), 4, 3), ":", ""), 2, "0"))
+    number = lambda text: F.coalesce(text.try_cast("int"), F.lit(0))
+    day = F.regexp_replace(part(1), "-", "")
+    year = F.substring(day, 1, 4).try_cast("int")
+    first = F.make_date(F.greatest(year, F.lit(1)), F.lit(1), F.lit(1))
+    # The first week of a year is the one with 4 January.
+    monday = lambda first: F.date_trunc("week", F.date_add(first, 3)).cast("date")
+    in_week = F.date_add(monday(first), (number(F.substring(day, 6, 2)) - 1) * 7 + F.greatest(number(F.substring(day, 8, 1)), F.lit(1)) - 1)
+    in_year = F.date_add(first, number(F.substring(day, 5, 3)) - 1)
+    date = (
+        F.when(day.contains("W"), F.when((number(F.substring(day, 6, 2)) > 0) & (in_week < monday(F.add_months(first, 12))), in_week))
+        .when(F.length(day) == 7, F.when((in_year >= first) & (F.year(in_year) == year), in_year))
+        .otherwise(F.try_to_timestamp(day, F.lit("yyyyMMdd")).cast("date"))
     )
-    text = F.concat(part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"), part(4), F.lit(":"), part(5), F.lit(":"), second, F.lit("."), fraction, zone)
-    return F.when(up.rlike(ISO_DATE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    hour, minute, second = number(part(2)), number(part(3)), number(part(4))
+    micros = number(F.rpad(F.substring(part(5), 1, 6), 6, "0"))
+    zone = F.regexp_replace(part(6), "[Z:]", "")
+    away = (number(F.substring(zone, 2, 2)) * 60 + number(F.substring(zone, 4, 2))) * F.when(zone.startswith("-"), -1).otherwise(1)
+    real = ((hour < 24) | ((hour == 24) & (minute + second + micros == 0))) & (minute < 60) & (second < 60) & (number(F.substring(zone, 2, 2)) < 24) & (number(F.substring(zone, 4, 2)) < 60)
+    seconds = F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60 + second - away * 60
+    return F.when(real, F.timestamp_micros(seconds * 1_000_000 + micros))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

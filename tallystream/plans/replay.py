@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystream.config import shared_dir, use_utc, written_once
 from tallystream.operators import replay as R
+from tallystream.operators.ordering import in_order, numbered
 from tallystream.operators.running import running_max
 from tallystream.sources import kafka
 from tallystream.sources.tables import read_order_lines, table_path
@@ -60,40 +61,46 @@ def replay_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scheduled_from(classified: DataFrame, now_col: Column) -> DataFrame:
-    anchor = R.replay_anchor(now_col)
-    orders = R.replayable_orders(classified).select(
-        "file_path", "line_no", "source_time", "t_min", "_obj"
-    )
-    return R.rebase(orders, anchor)
+def _parsed_once(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The classified lines, written, so that the steps of a replay don't parse them again."""
+    lines = classified_lines(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
+    return written_once(lines.select("_row", "file_path", "line_no", "blank", "reason", "source_time", *extra), "lines")
+
+
+def _scheduled_from(lines: DataFrame, now_col: Column) -> DataFrame:
+    orders = R.replayable_orders(lines).select("_row", "file_path", "line_no", "source_time", "t_min")
+    return R.rebase(orders, R.replay_anchor(now_col))
 
 
 def _scheduled(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    classified = classified_lines(spark, data_dir)
-    return _scheduled_from(classified, replay_now(classified, now))
+    lines = _parsed_once(spark, data_dir)
+    return _scheduled_from(lines, replay_now(lines, now))
 
 
-def _restamped(sched: DataFrame) -> DataFrame:
-    return sched.select(
+def _restamped(lines: DataFrame, now_col: Column) -> DataFrame:
+    """Orders with their send time; the objects stay behind while the times are put in order."""
+    times = _scheduled_from(lines, now_col).select("_row", "send_time")
+    return lines.join(times, "_row").select(
         "file_path", "line_no", "send_time", R.restamp(F.col("_obj"), F.col("send_time")).alias("value")
     )
 
 
 def order_replay(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Orders of replayable files restamped onto the new timeline, in file order."""
-    return _restamped(_scheduled(spark, data_dir, now))
+    lines = _parsed_once(spark, data_dir, "_obj")
+    return _restamped(lines, replay_now(lines, now))
 
 
 class NothingToReplay(ValueError):
     """No file holds an order that may be replayed."""
 
 
-def _in_send_order(result: DataFrame) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The written rows of ``order_replay``; an error if there are none."""
+    result = written_once(order_replay(spark, data_dir, now), "replay")
     if result.isEmpty():
         raise NothingToReplay("no replayable orders: every file is empty or has a bad line")
-    return result.repartitionByRange(*[F.col(c) for c in REPLAY_ARRIVAL]).sortWithinPartitions(
-        *REPLAY_ARRIVAL
-    )
+    return result
 
 
 def publish_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None, now=None) -> DataFrame:
@@ -105,23 +112,44 @@ def publish_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     Without ``output_dir`` a new folder in the shared checkpoint directory is used.
     Returns the published orders, which are computed once.
     """
-    result = written_once(order_replay(spark, data_dir, now), "replay")
+    result = _replayed(spark, data_dir, now)
     folder = output_dir or shared_dir(spark, "published") + "/orders"
-    _in_send_order(result).select("value").write.mode("errorifexists").text(folder)
+    in_order(result, *REPLAY_ARRIVAL).select("value").write.mode("errorifexists").text(folder)
     return result
 
 
+def publish_topic_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, now=None) -> DataFrame:
+    """Write the restamped orders of all files as the log of a one-partition topic.
+
+    ``msg_offset`` runs from 0 without gaps in the order of send time, file path and line number;
+    the log's files hold it in name order.  Returns the log as read back.  Rejected files are
+    reported by ``replay_file_check``.
+    """
+    log = numbered(_replayed(spark, data_dir, now), list(REPLAY_ARRIVAL), "msg_offset")
+    folder = output_dir or shared_dir(spark, "topic-log") + "/messages"
+    log = log.select("msg_offset", "send_time", "file_path", "line_no", "value")
+    in_order(log, "msg_offset").write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(log.schema).parquet(folder)
+
+
 def publish_replay_kafka(
     spark: SparkSession,
     data_dir: str,
     servers: str = kafka.DEFAULT_SERVERS,
     topic: str = kafka.DEFAULT_INPUT_TOPIC,
     now=None,
+    slice_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Publish the restamped orders to the input topic: unkeyed, acks=all, 3 retries."""
-    result = written_once(order_replay(spark, data_dir, now), "replay")
-    kafka.write_topic(_in_send_order(result), servers, topic)
-    return result
+    """Publish the restamped orders to a one-partition topic in send order: unkeyed, acks=all, 3 retries.
+
+    A single partition takes one message after another, so slices of the log are sent in turn,
+    each by one task that reads ``slice_rows`` messages.
+    """
+    log = publish_topic_log(spark, data_dir, now=now)
+    for start in range(0, log.count(), slice_rows):
+        part = log.where(F.col("msg_offset").between(start, start + slice_rows - 1))
+        kafka.write_topic(part.coalesce(1).sortWithinPartitions("msg_offset"), servers, topic)
+    return log
 
 
 def replay_schedule(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -147,8 +175,7 @@ def replay_send_rate(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def replay_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per replayable file: source time range, first time, disorder and span."""
-    classified = classified_lines(spark, data_dir)
-    orders = R.replayable_orders(classified).select("file_path", "line_no", "source_time")
+    orders = R.replayable_orders(_parsed_once(spark, data_dir)).select("file_path", "line_no", "source_time")
     micros = orders.withColumn("_src_us", F.unix_micros("source_time"))
     clocked = running_max(micros, "_src_us", ["line_no"], "file_path", "_before_us", "_seen_us")
     return (
@@ -172,8 +199,8 @@ def replay_then_totals(spark: SparkSession, data_dir: str, now=None) -> DataFram
     from tallystream.operators.event_time import with_event_time
     from tallystream.plans.order_totals import emitted_totals
 
-    classified = classified_lines(spark, data_dir)
-    now_col = replay_now(classified, now)
-    published = _restamped(_scheduled_from(classified, now_col))
+    lines = _parsed_once(spark, data_dir, "_obj")
+    now_col = replay_now(lines, now)
+    published = _restamped(lines, now_col)
     orders = with_event_time(decode_orders(published, now_col), now_col)
     return emitted_totals(orders, order_cols=REPLAY_ARRIVAL)

@@ -123,6 +123,28 @@ def test_text_after_the_object_makes_a_line_bad(spark, scratch, tail):
     assert [r.reason for r in RP.replay_line_check(spark, d).collect()] == ["not_object"]
 
 
+def test_rare_iso_forms_of_source_times(spark):
+    want = {
+        "2025-11-14T10Z": "2025-11-14 10:00:00", "2025-11-14T24:00:00Z": "2025-11-15 00:00:00", "2025-11-14T24:00:01Z": None,
+        "2025-W46-5T10:00:00Z": "2025-11-14 10:00:00", "2025W465T10Z": "2025-11-14 10:00:00", "2025-W46T10Z": "2025-11-10 10:00:00",
+        "2026-W53-1T10Z": "2026-12-28 10:00:00", "2025-W53-1T10Z": None, "2025-W00-1T10Z": None,
+        "2025-318T10:00:00Z": "2025-11-14 10:00:00", "2024366T10Z": "2024-12-31 10:00:00", "2025-366T10Z": None, "2025-000T10Z": None,
+        "2025-11-14T10:60:00Z": None, "2025-11-14T10:00:60Z": None, "2025-11-14T10:00:00+25:00": None,
+    }
+    table = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.s for r in table.select("t", source_time(table["t"]).cast("string").alias("s")).collect()} == want
+
+
+def test_topic_log_in_send_order(spark, tiny_dir):
+    log = RP.publish_topic_log(spark, tiny_dir, now="2026-03-02T12:00:00Z")
+    got = log.collect()  # files in name order
+    assert [r.msg_offset for r in got] == list(range(len(got)))
+    assert [(r.send_time, r.file_path.encode(), r.line_no) for r in got] == sorted((r.send_time, r.file_path.encode(), r.line_no) for r in got)
+    want = RP.order_replay(spark, tiny_dir, now="2026-03-02T12:00:00Z").collect()
+    key = lambda r: (r.file_path, r.line_no, r.send_time, json.dumps(json.loads(r.value), sort_keys=True))
+    assert sorted(map(key, got)) == sorted(map(key, want))
+
+
 def test_iso_forms_of_source_times(spark):
     good = ["2025-11-14T11:00:00+0100", "2025-11-14T11:00:00+01", "2025-11-14T10:00Z", "20251114T100000Z", "2025-11-14T10:00:00,0Z", "2025-11-14T04:30:00.000000000-05:30", "20251114T1000Z"]
     bad = ["2025-11-14T10:00:00", "2025-11-14 10:00:00Z", "2025-02-30T10:00:00Z", "2025-11-14T10:00:00Z\n", "2025-1114T10:00:00Z", "2025-11-14T25:00Z"]
