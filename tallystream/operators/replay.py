@@ -67,7 +67,9 @@ def source_time(ts_text: Column) -> Column:
     """
     up = F.upper(ts_text)
     plain = F.when(up.rlike(PLAIN_DATE_TIME), F.try_to_timestamp(up, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
-    return F.coalesce(plain, F.when(up.rlike(ISO_DATE_TIME), _rare_time(up)))
+    # Behind a lambda the long way stays out of the code compiled for every line.
+    rare = F.transform(F.filter(F.array(up), lambda t: t.rlike(ISO_DATE_TIME)), _rare_time)
+    return F.coalesce(plain, F.get(rare, F.lit(0)))
 
 
 def _rare_time(up: Column) -> Column:
@@ -108,24 +110,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("blank") & single_object_text(F.col("_trim")), F.try_parse_json(F.col("_trim"))),
         "_v",
     )
-    v = F.col("_v")
-    is_obj = F.coalesce(J.json_type(v).startswith("OBJECT"), F.lit(False))
-    ts_v = F.try_variant_get(v, "$.timestamp", "variant")
-    ts_text = F.when(J.is_string(ts_v), F.try_variant_get(ts_v, "$", "string"))
-    st = source_time(ts_text)
+    # Text that is one object and parses is an object; each step below is a projection of its own,
+    # so that the next ones read its result instead of computing it again.
+    v, ts, text = F.col("_v"), F.col("_ts"), F.col("_ts_text")
+    read = parsed.withColumn("_ts", F.try_variant_get(v, "$.timestamp", "variant"))
+    read = read.withColumn("_ts_text", F.when(J.is_string(ts), F.try_variant_get(ts, "$", "string")))
+    timed = read.withColumn("_time", source_time(text))
     reason = (
         F.when(F.col("blank"), F.lit(None))
-        .when(~is_obj, F.lit("not_object"))
-        .when(J.is_null_or_absent(ts_v), F.lit("no_timestamp"))
-        .when(st.isNull(), F.lit("bad_timestamp"))
+        .when(v.isNull(), F.lit("not_object"))
+        .when(J.is_null_or_absent(ts), F.lit("no_timestamp"))
+        .when(F.col("_time").isNull(), F.lit("bad_timestamp"))
     )
-    return parsed.select(
+    return timed.select(
         *lines.columns,
         "blank",
-        (~F.col("blank") & is_obj).alias("ok"),
+        v.isNotNull().alias("ok"),
         reason.alias("reason"),
-        F.when(reason.isNull() & ~F.col("blank"), st).alias("source_time"),
-        F.when(is_obj, v).alias("_obj"),
+        F.col("_time").alias("source_time"),
+        v.alias("_obj"),
     )
 
 
