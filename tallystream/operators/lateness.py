@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS
-from tallystream.operators.running import running_max
+from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS, written_once
+from tallystream.operators.running import block_count, running_max
 from tallystream.operators.windows import window_start
 
 
@@ -22,7 +22,9 @@ def with_arrival_max(
 ) -> DataFrame:
     """Add ``max_before`` and ``max_seen`` (the running maximum of ``ms_col`` in
     arrival order) and ``overall_max``, the largest value over all rows."""
-    return running_max(df, ms_col, list(order_cols), None, "max_before", "max_seen", num_blocks, "overall_max")
+    # A range shuffle reads its input twice, once to find the ranges; written rows are decoded only once.
+    num_blocks = num_blocks or block_count(df)
+    return running_max(written_once(df, "arrivals"), ms_col, list(order_cols), None, "max_before", "max_seen", num_blocks, "overall_max")
 
 
 def late_flag(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS, shared_dir
+from tallystream.config import ARRIVAL_ORDER, DELAY_MS, WINDOW_MS, shared_dir, written_once
 from tallystream.operators.decode import decode_orders
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, window_totals, with_window
@@ -46,7 +46,7 @@ def country_hour_totals(spark: SparkSession, data_dir: str, now=None) -> DataFra
 
 def closed_window_totals(spark: SparkSession, data_dir: str, now=None, delay_ms: int = DELAY_MS) -> DataFrame:
     """Minute totals of windows the watermark has closed by the end of the input."""
-    totals = _totals_with_max(stamped_orders(spark, data_dir, now))
+    totals = written_once(_totals_with_max(stamped_orders(spark, data_dir, now)), "minute-totals")
     overall = totals.select(F.max("_gmax")).scalar()
     return totals.where(closed(F.col("windowEnd"), overall, delay_ms)).select(*TOTAL_COLUMNS)
 
@@ -71,7 +71,11 @@ def _on_time_with_max(
     orders: DataFrame, delay_ms: int = DELAY_MS, order_cols=ARRIVAL_ORDER, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     slim = orders.select(*order_cols, *JUDGED_COLUMNS)
-    judged = with_late(with_arrival_max(slim, order_cols), delay_ms, size_ms)
+    return on_time_groups(with_late(with_arrival_max(slim, order_cols), delay_ms, size_ms), size_ms)
+
+
+def on_time_groups(judged: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """On-time totals per country and window of ``judged`` orders, with what tells whether it closed."""
     # The overall maximum comes from every message, late ones included.
     kept = judged.withColumn("_kept_amount", F.when(~F.col("late"), F.col("amount")))
     return (

@@ -13,7 +13,7 @@ from tallystream.config import DELAY_MS, WINDOW_MS
 from tallystream.operators.lateness import late_flag
 from tallystream.operators.windows import window_start
 from tallystream.plans.common import stamped_orders
-from tallystream.plans.order_totals import _emitted, _on_time_with_max, judged_orders
+from tallystream.plans.order_totals import _emitted, judged_orders, on_time_groups
 
 # Candidate watermark delays compared by lateness_by_delay, in seconds.
 CANDIDATE_DELAYS_S = [0, 1, 2, 5, 10, 30, 60, 300]
@@ -73,9 +73,8 @@ def window_emit_times(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     window end they close; each window then takes the first such group at or
     after its own end.  Both sides have one row per minute at most.
     """
-    orders = stamped_orders(spark, data_dir, now)
-    judged = judged_orders(orders)
-    emitted = _emitted(_on_time_with_max(orders)).select("country", "windowStart", "windowEnd")
+    judged = judged_orders(stamped_orders(spark, data_dir, now))
+    emitted = _emitted(on_time_groups(judged)).select("country", "windowStart", "windowEnd")
 
     lifts = judged.where(
         F.col("max_before").isNull() | (F.col("max_seen") > F.col("max_before"))

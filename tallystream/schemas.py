@@ -41,6 +41,16 @@ ORDER_LINE = StructType(
     ]
 )
 
+# One run of the aggregation job (job_runs).
+JOB_RUN = StructType(
+    [
+        StructField("run_id", LongType(), False),
+        StructField("msg_partition", IntegerType(), False),
+        StructField("started_at", TimestampType(), False),
+        StructField("stopped_at", TimestampType(), True),
+    ]
+)
+
 # The decoded order: wire names are snake_case.
 ORDER = StructType(
     [

@@ -25,3 +25,8 @@ def read_total_messages(spark: SparkSession, path: str) -> DataFrame:
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """Replay files as a table: one row per text line."""
     return spark.read.schema(schemas.ORDER_LINE).parquet(path)
+
+
+def read_job_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The log of job runs: one row per start."""
+    return spark.read.schema(schemas.JOB_RUN).parquet(path)
