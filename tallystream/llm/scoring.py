@@ -91,9 +91,9 @@ def scored(documents: DataFrame) -> DataFrame:
     The model learns from rows whose ``crc32(doc_id)`` is not a multiple of ten; the others,
     with those that have no doc_id, are held out.  A null text has only its end.  Returns
     doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (log10 probability by smoothed token counts alone) and score (by the model).  Pairs and
-    triples of a training text don't count for itself, so its score compares with those of
-    held-out texts.  Without training rows both scores are those of unseen tokens.
+    (log10 probability by smoothed token counts alone), score (by the model) and fair_score, for
+    which a training text's own pairs and triples don't count, so that it compares with those of
+    held-out texts.  Without training rows all scores are those of unseen tokens.
     """
     out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -163,19 +163,23 @@ def scored(documents: DataFrame) -> DataFrame:
             n = np.concatenate([unpacked(x.as_py()) for x in answers["n"][a:b]]).astype(np.float64)[which]
             _, own, times = np.unique(text[np.concatenate(last)] * len(found) + which, return_inverse=True, return_counts=True)
             others = n - np.where(held_out[text[np.concatenate(last)]], 0, times[own])
-            by_length = []
-            for x, at in zip(np.split(others, np.cumsum([len(k) for k in keys])[:-1]), last):
-                by_length.append(np.zeros(len(key)))
-                by_length[-1][at] = x
             alone = n[: len(key)]
             base = (alone + 0.1) / (total + 0.1 * (distinct + 1))
             use = key != START
             sums = lambda x: np.bincount(text[use], x[use], len(part))
-            columns = [np.diff(first) - 1, sums(alone > 0).astype(np.int64), np.full(len(part), total), sums(np.log10(base)), sums(np.log10(probabilities(by_length, first, base)))]
-            result.append(pa.table([part["doc_id"], part["held_out"], *map(pa.array, columns)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+
+            def along(counts: np.ndarray) -> np.ndarray:
+                """Each text's log10 probability by these counts of its n-grams."""
+                by_length = [np.zeros(len(key)) for _ in last]
+                for x, at, out in zip(np.split(counts, np.cumsum([len(k) for k in keys])[:-1]), last, by_length):
+                    out[at] = x
+                return sums(np.log10(probabilities(by_length, first, base)))
+
+            columns = [np.diff(first) - 1, sums(alone > 0).astype(np.int64), np.full(len(part), total), sums(np.log10(base)), along(n), along(others)]
+            result.append(pa.table([part["doc_id"], part["held_out"], *map(pa.array, columns)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "fair_score"]))
         return pa.concat_tables(result)
 
-    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, fair_score double"
     return texts.groupBy("chunk").cogroup(counts.select("chunk", "at", "range", "n").groupBy("chunk")).applyInArrow(score, schema)
 
 

@@ -18,6 +18,11 @@ MENU = "<ul>" + "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(8
         (f"<main><header><h1>T</h1></header><p>{LONG}</p><aside>{LONG}</aside><form>{LONG}</form><div class='cookie-notice'>{LONG}</div><section id='comments'><p>{LONG}</p></section></main>", f"T\n{LONG}"),
         (f"<script>var a='<p>';</script><style>p{{}}</style><!-- {LONG} --><p>{LONG}", LONG),
         ("<nav>menu</nav>", ""),
+        (f"<main><article>{'<p>' + LONG + '</p>'}</article><article><p>Short one.</p><p>{LONG}</p></article></main>", f"{LONG}\nShort one.\n{LONG}"),
+        ("<main>" + "".join("<article>" + f"<p>{LONG}</p>" * n + "</article>" for n in (10, 3)) + "</main>", "\n".join([LONG] * 13)),
+        (f"<h1>Title</h1><div>{MENU}</div><div>{f'<p>{LONG}</p>' * 12}</div><div><h2>End</h2><p>In short.</p></div><div>{MENU}</div>", "\n".join(["Title"] + [LONG] * 12 + ["End", "In short."])),
+        (f"<article><p>{LONG}</p><div class='social-history'><p>{LONG}</p></div><section id='related-work'><p>Few.</p></section><div class='related-posts'>{LONG}</div></article>", f"{LONG}\n{LONG}\nFew."),
+        (f"<main><h1>Title</h1><article><p>{LONG}</p></article><div>{MENU}</div></main><div><h3>Elsewhere</h3></div>", f"Title\n{LONG}"),
         (f"<article><p>{LONG}</p><p>broken <b", f"{LONG}\nbroken"),
         ("<article>" + "<p>word</p>" * 3000 + "</article>", "\n".join(["word"] * 3000)),
     ],

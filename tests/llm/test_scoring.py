@@ -66,14 +66,16 @@ def test_rare_pairs_and_triples_count_in_a_large_corpus(spark, monkeypatch):
     model = sum((grams(text) for d, text in rows if not got[d].held_out), Counter())
     total, distinct = got[None].train_tokens, sum(len(g) == 1 for g in model) - 1
     for d, text in rows[20:]:
-        c, t, score = model if got[d].held_out else model - grams(text), ["<", *tokenised(text)], 0
-        for i in range(1, len(t)):
-            p = (model[(t[i],)] + 0.1) / (total + 0.1 * (distinct + 1))
-            p = (c[(t[i - 1], t[i])] + 10 * p) / (c[(t[i - 1],)] + 10)
-            if i > 1:
-                p = (c[tuple(t[i - 2 : i + 1])] + 5 * p) / (c[tuple(t[i - 2 : i])] + 5)
-            score += math.log10(p)
-        assert math.isclose(got[d].score, score, rel_tol=1e-9)
+        t = ["<", *tokenised(text)]
+        for c, have in ((model, got[d].score), (model if got[d].held_out else model - grams(text), got[d].fair_score)):
+            score = 0
+            for i in range(1, len(t)):
+                p = (model[(t[i],)] + 0.1) / (total + 0.1 * (distinct + 1))
+                p = (c[(t[i - 1], t[i])] + 10 * p) / (c[(t[i - 1],)] + 10)
+                if i > 1:
+                    p = (c[tuple(t[i - 2 : i + 1])] + 5 * p) / (c[tuple(t[i - 2 : i])] + 5)
+                score += math.log10(p)
+            assert math.isclose(have, score, rel_tol=1e-9)
     assert got[None].score > 0.5 * got[None].base_score
 
 
