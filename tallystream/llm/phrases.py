@@ -2,7 +2,7 @@
 
 Counting goes by length.  A phrase can be frequent only if the two phrases one word shorter in
 it are, so a scan proposes the phrases whose parts passed, summed up before the shuffle.  The
-proposals of all lengths become double-array tries of bounded size.  Each trie is sent to all
+proposals become double-array tries of bounded size.  Each trie is sent to all
 tasks, which walk it from every word of their texts at once and count the states they reach;
 Spark adds up the counts.  Phrases never cross a piece of text between two punctuation marks.
 
@@ -22,7 +22,7 @@ from tallystream.llm.tries import double_array, trie_nodes
 from tallystream.llm.words import Words, blocks, mix, scan_words
 
 #: Phrases in one trie; more phrases take more tries, each with a scan of its own.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 2_000_000
 
 #: A word takes two steps in a trie, by the quotient and the rest of its number: few symbols pack densely.
 DIGIT = 1024
@@ -205,6 +205,17 @@ def _states(trie):
     return scan
 
 
+def _alphabet(phrases: list[pa.Array]) -> np.ndarray:
+    """The different words of packed phrases, read in place."""
+    found = [np.zeros(0, np.int64)]
+    for part in phrases:
+        _, offsets, body = part.buffers()
+        ends = np.frombuffer(offsets, np.int32)[part.offset : part.offset + len(part) + 1]
+        if body is not None and ends[-1] > ends[0]:
+            found.append(np.unique(np.frombuffer(body, np.int64, (ends[-1] - ends[0]) // 8, ends[0])))
+    return np.unique(np.concatenate(found))
+
+
 def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each of ``phrases`` (lang, phrase) occurs in ``texts`` (lang, text), as column f."""
     tries = -(-phrases.count() // TRIE_PHRASES)
@@ -213,11 +224,12 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     nodes = stored(phrases.select("lang", "phrase", shard.alias("shard")).groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase binary, state long, base long, above long"))
     context, counted = texts.sparkSession.sparkContext, None
     for k in range(tries):
-        table = nodes.where(F.col("shard") == k).select("lang", "phrase", "state", "base", "above").toArrow()
+        own = nodes.where(F.col("shard") == k)
+        alphabet = _alphabet(own.select("phrase").toArrow()["phrase"].chunks)
+        table = own.select(F.when(F.col("above") < 0, F.col("lang")).alias("lang"), *(F.col(c).cast("int") for c in ("state", "base", "above"))).toArrow()
         if not table.num_rows:
             continue
         state, above = table["state"].to_numpy(), table["above"].to_numpy()
-        alphabet = np.unique(np.frombuffer(b"".join(table["phrase"].drop_null().to_pylist()), np.int64))
         size = max(state.max(), table["base"].to_numpy().max() + max(DIGIT, len(alphabet) // DIGIT + 1)) + 1
         base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         base[state], check[state] = table["base"].to_numpy(), above
@@ -249,12 +261,13 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, top:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     words = stored(texts.mapInArrow(_vocabulary, "lang string, phrase binary, text string, n long").groupBy("lang", "phrase", "text").agg(F.sum("n").alias("n")))
     level = words.where(F.col("n") >= min_count).select("lang", "phrase")
-    frequent = level
+    frequent = level.limit(0)
     for length in range(2, max_words + 1):
         seen = texts.mapInArrow(_proposals(length, _filter(level)), "lang string, phrase binary, n long")
         level = stored(seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
         frequent = frequent.union(level)
-    counts = phrase_counts(texts, frequent)
+    # Words are counted already.
+    counts = phrase_counts(texts, frequent).union(words.where(F.col("n") >= min_count).select("lang", "phrase", "n"))
 
     size = (F.length("phrase") / 8).cast("int")
     found = counts.where(size > 1).select("lang", "phrase", F.col("f").alias("a"), size.alias("size"))
