@@ -31,7 +31,7 @@ DIGIT = 1024
 FILTER_BITS = 27
 
 #: Different phrases that a task adds up before it passes them on.
-HELD = 1 << 18
+HELD = 1 << 16
 
 _PIECE_END, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\v\f\r")] = True
@@ -194,7 +194,7 @@ def _states(trie):
                 reached.append(state)
                 further = joined[at]
                 at, state = at[further] + 1, state[further]
-            if sum(map(len, reached)) > HELD:
+            if sum(map(len, reached)) > 16 * HELD:
                 add_up()
         add_up()
         state = np.flatnonzero(counts)
