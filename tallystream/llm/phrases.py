@@ -22,7 +22,7 @@ from tallystream.llm.tries import double_array, trie_nodes
 from tallystream.llm.words import Words, blocks, mix, scan_words
 
 #: Phrases in one trie; more phrases take more tries, each with a scan of its own.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 
 #: A word takes two steps in a trie, by the quotient and the rest of its number: few symbols pack densely.
 DIGIT = 1024
@@ -143,13 +143,14 @@ def _filter(phrases: DataFrame):
 def _built(table: pa.Table) -> pa.Table:
     """The nodes of one trie, with the phrase of each node that stands for one."""
     lang = table["lang"].combine_chunks().dictionary_encode()
-    phrases = table["phrase"].to_pylist()
-    length = np.array([len(p) // 8 for p in phrases])
-    longest = int(length.max())
-    keys = np.frombuffer(b"".join(p.ljust(8 * longest, b"\0") for p in phrases), np.int64).reshape(-1, longest)
-    real = np.arange(longest) < length[:, None]
-    number = np.searchsorted(np.unique(keys[real]), keys)
-    symbols = np.where(np.repeat(real, 2, 1), np.stack(np.divmod(number, DIGIT), 2).reshape(len(keys), -1) + 1, 0)
+    phrases = pa.concat_arrays(table["phrase"].chunks)
+    ends = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset : phrases.offset + len(phrases) + 1]
+    words = np.frombuffer(phrases.buffers()[2], np.int64, (ends[-1] - ends[0]) // 8, ends[0])
+    length = np.diff(ends) // 8
+    real = np.arange(length.max()) < length[:, None]
+    number = np.zeros(real.shape, np.int64)
+    number[real] = np.unique(words, return_inverse=True)[1]
+    symbols = np.where(np.repeat(real, 2, 1), np.stack(np.divmod(number, DIGIT), 2).reshape(len(phrases), -1) + 1, 0)
     roots = len(lang.dictionary)
     node, parent, symbol = trie_nodes(lang.indices.to_numpy(), symbols, 2 * length, roots)
     slot, base = double_array(parent, symbol, roots)
@@ -159,7 +160,7 @@ def _built(table: pa.Table) -> pa.Table:
     return pa.table({
         "shard": pa.array(np.full(len(parent), table["shard"][0].as_py())),
         "lang": pa.concat_arrays([lang.dictionary, lang.dictionary.take(lang.indices.take(rows[roots:]))]),
-        "phrase": table["phrase"].combine_chunks().take(rows),
+        "phrase": phrases.take(rows),
         "state": pa.array(slot),
         "base": pa.array(base),
         "above": pa.array(np.where(parent < 0, -1, slot[parent])),
