@@ -8,6 +8,9 @@ template is then measured on the words around the window: the share of its shing
 they contain.  A template of fewer than five words is one shingle of its own length, which
 is looked up directly.  Templates are few and known, so they go to every task, and texts
 stay where they are.
+
+Words are runs of letters, digits and characters beyond ASCII.  So the comment marks of
+wrapped lines, quotes and punctuation are no part of a notice.
 """
 
 from __future__ import annotations
@@ -22,17 +25,19 @@ from tallystream.llm.words import Words, blocks, mix, scan_words, stretch_keys
 
 SHINGLE, WINDOW_SHINGLES, BANDS = 5, 5, 64
 
+_BETWEEN = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+
 #: Common notices by SPDX identifier, as authors put them into files.
 NOTICES = {
     "Apache-2.0": [
         "Apache License 2.0",
+        "Apache License v2.0",
         "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "MIT": [
         "MIT License",
-        "MIT License.",
         "The MIT License (MIT)",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -40,30 +45,52 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "GPL-3.0": [
+        "GNU General Public License, version 3",
+        "GNU General Public License v3",
         "This work is licensed under the GNU General Public License, version 3.",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
-    "GPL-2.0": ["it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
-    "LGPL-3.0": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "LGPL-2.1": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
-    "AGPL-3.0": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": [
+        "GNU General Public License, version 2",
+        "GNU General Public License v2",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    ],
+    "LGPL-3.0": [
+        "GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License v3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "LGPL-2.1": [
+        "GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License v2.1",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    ],
+    "AGPL-3.0": [
+        "GNU Affero General Public License, version 3",
+        "GNU Affero General Public License v3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
     "ISC": [
         "ISC License",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
     "EPL-2.0": ["terms of the Eclipse Public License 2.0 which is available at", "terms of the Eclipse Public License v. 2.0 which is available at"],
     "EPL-1.0": ["the Eclipse Public License v1.0 which accompanies this distribution"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSD": [
+        "BSD 2-Clause License",
+        "BSD 3-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved.", "All rights reserved"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
 #: Identifiers that tags use for a license besides its name above.
-TAGS = {name: [name, f"{name}-only", f"{name}-or-later", f"{name}+"] for name in ("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0")}
-TAGS["BSD"] = ["BSD-2-Clause", "BSD-3-Clause"]
+TAGS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"]}
 
 TEMPLATES = {name: texts + [f"SPDX-License-Identifier: {tag}" for tag in TAGS.get(name, [name])] for name, texts in NOTICES.items()}
 
@@ -72,7 +99,7 @@ _TURNS = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A
 
 def _shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the shingles of all texts, and each text's first."""
-    words = scan_words(pa.array(texts, pa.string()), lower=True)
+    words = scan_words(pa.array(texts, pa.string()), lower=True, between=_BETWEEN)
     at = words.windows(SHINGLE)
     return stretch_keys(words.key, at, at + SHINGLE), np.searchsorted(at, words.first)
 
@@ -87,7 +114,7 @@ class Templates:
 
     def __init__(self, templates: dict[str, list[str]]):
         named = [(name, text) for name, texts in templates.items() for text in texts]
-        words = scan_words(pa.array([text for _, text in named], pa.string()), lower=True)
+        words = scan_words(pa.array([text for _, text in named], pa.string()), lower=True, between=_BETWEEN)
         if not all(words.counts):
             raise ValueError("a template needs a word")
         self.short: dict[int, dict[int, list[str]]] = {}  #: by length and key, the licenses
@@ -130,14 +157,14 @@ def license_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
     its five-word shingles, or equals a template of fewer words; words differ only if they do
     beyond the case of A-Z.  Returns
     doc_id, license, first_word (of the best stretch; of equal ones the first) and
-    containment, one row for each row of ``documents`` and license found.  Null texts
-    have none.
+    containment, one row for each row of ``documents`` and license found.  Null and
+    empty texts have none, an empty table gives no rows, and other columns are ignored.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates)
         for block in blocks(batches):
-            words = scan_words(block.column("text"), lower=True)
+            words = scan_words(block.column("text"), lower=True, between=_BETWEEN)
             at = words.windows(SHINGLE)
             keys, text = stretch_keys(words.key, at, at + SHINGLE), words.text[at]
             begin = np.flatnonzero((at - words.first[text]) % WINDOW_SHINGLES == 0)

@@ -7,7 +7,7 @@ from tallystream.llm.licenses import TEMPLATES, license_notices
 
 
 def shingled(text, size=5):
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    words = re.findall(r"[^\x00-/:-@\[-`{-\x7F]+", (text or "").lower())
     return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
 
 
@@ -16,7 +16,7 @@ def found(text):
     by_size, best = {size: shingled(text, size) for size in range(1, 6)}, {}
     for name, texts in TEMPLATES.items():
         for template in texts:
-            size = min(5, len(template.split()))
+            size = min(5, len(shingled(template, 1)))
             mine, wanted = by_size[size], shingled(template, size)
             for i, s in enumerate(mine):
                 share = len(set(mine[i : i + len(wanted)]) & set(wanted)) / len(set(wanted))
@@ -58,3 +58,45 @@ def test_short_notices_and_close_families(spark):
     got = license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert [{r.license for r in got if r.doc_id == i} for i in range(len(texts))] == [*texts.values()]
     assert license_notices(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), {"B": ["b"]}).first().first_word == 1
+
+
+#: Openings of license headers as authors wrap them.
+HEADERS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    "ISC": """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at the address below.""",
+}
+
+
+def test_wrapped_headers_behind_comment_marks(spark):
+    marks = ["", "# ", " * ", "// ", ";; ", "<!-- "]
+    cases = [(name, "int x;\n" + "\n".join(mark + line for line in text.split("\n"))) for mark in marks for name, text in HEADERS.items()]
+    cases += [
+        ("MIT", "tallies (MIT License), 2020"),
+        ("MIT", "MIT License, 2020"),
+        ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004"),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007"),
+        ("LGPL-3.0", "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007"),
+    ]
+    got = license_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
+def test_empty_table_and_other_columns(spark):
+    schema = "doc_id string, text string, license int, containment int"
+    assert license_notices(spark.createDataFrame([], schema)).collect() == []
+    rows = license_notices(spark.createDataFrame([("a", "MIT License", 1, 2), (None, None, 1, 2)], schema)).collect()
+    assert [tuple(r) for r in rows] == [("a", "MIT", 0, 1.0)]
