@@ -21,8 +21,11 @@ from tallystream.llm.storage import stored
 from tallystream.llm.tries import double_array, trie_nodes
 from tallystream.llm.words import Words, blocks, mix, scan_words
 
-#: Phrases in one trie; more phrases take more tries, each with a scan of its own.
-TRIE_PHRASES = 1_000_000
+#: Phrases in one trie.  A task builds a trie, so this bounds its memory.
+TRIE_PHRASES = 250_000
+
+#: Tries that a scan of the texts walks; more take more scans.
+TRIES_AT_ONCE = 4
 
 #: A word takes two steps in a trie, by the quotient and the rest of its number: few symbols pack densely.
 DIGIT = 1024
@@ -167,41 +170,42 @@ def _built(table: pa.Table) -> pa.Table:
     })
 
 
-def _states(trie):
-    """Counts how often each state of the trie is reached from any word."""
+def _states(tries):
+    """Counts how often each state of the ``tries`` is reached from any word."""
 
     def scan(batches):
-        base, check, alphabet, roots = trie.value
-        counts, reached = np.zeros(len(check), np.int64), []
+        counts, reached = [np.zeros(len(check), np.int64) for _, _, check, _, _ in tries.value], [[] for _ in tries.value]
 
-        def add_up():
-            state, n = np.unique(np.concatenate([np.zeros(0, np.int64), *reached]), return_counts=True)
-            counts[state] += n
-            reached.clear()
+        def add_up(i):
+            state, n = np.unique(np.concatenate([np.zeros(0, np.int64), *reached[i]]), return_counts=True)
+            counts[i][state] += n
+            reached[i].clear()
 
         for words, joined, names, lang in _read(batches):
-            key = words.key.view(np.int64)
-            number = np.minimum(np.searchsorted(alphabet, key), len(alphabet) - 1)
-            known = alphabet[number] == key
-            digits = np.divmod(number, DIGIT)
-            state = np.array([roots.get(x, -1) for x in names])[lang]
-            at = np.flatnonzero(known & (state >= 0))
-            state = state[at]
-            while len(at):
-                for digit in digits:
-                    slot = base[state] + digit[at] + 1
-                    right = (check[slot] == state) & known[at]
-                    at, state = at[right], slot[right]
-                reached.append(state)
-                further = joined[at]
-                at, state = at[further] + 1, state[further]
-            if sum(map(len, reached)) > 16 * HELD:
-                add_up()
-        add_up()
-        state = np.flatnonzero(counts)
-        for a in range(0, len(state), 100_000):
-            part = state[a : a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["state", "n"])
+            keys, which = np.unique(words.key.view(np.int64), return_inverse=True)
+            for i, (_, base, check, alphabet, roots) in enumerate(tries.value):
+                number = np.minimum(np.searchsorted(alphabet, keys), len(alphabet) - 1)
+                known = (alphabet[number] == keys)[which]
+                digits = np.divmod(number[which], DIGIT)
+                state = np.array([roots.get(x, -1) for x in names])[lang]
+                at = np.flatnonzero(known & (state >= 0))
+                state = state[at]
+                while len(at):
+                    for digit in digits:
+                        slot = base[state] + digit[at] + 1
+                        right = (check[slot] == state) & known[at]
+                        at, state = at[right], slot[right]
+                    reached[i].append(state)
+                    further = joined[at]
+                    at, state = at[further] + 1, state[further]
+                if sum(map(len, reached[i])) > 4 * HELD:
+                    add_up(i)
+        for i, (shard, *_) in enumerate(tries.value):
+            add_up(i)
+            state = np.flatnonzero(counts[i])
+            for a in range(0, len(state), 100_000):
+                part = state[a : a + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), shard)), pa.array(part), pa.array(counts[i][part])], names=["shard", "state", "n"])
 
     return scan
 
@@ -217,29 +221,34 @@ def _alphabet(phrases: list[pa.Array]) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def _sent(nodes: DataFrame, k: int) -> tuple | None:
+    """Trie ``k`` as tasks walk it: its number, base, check, alphabet, and the root of each language."""
+    own = nodes.where(F.col("shard") == k)
+    table = own.select(F.when(F.col("above") < 0, F.col("lang")).alias("lang"), *(F.col(c).cast("int") for c in ("state", "base", "above"))).toArrow()
+    if not table.num_rows:
+        return None
+    alphabet = _alphabet(own.select("phrase").toArrow()["phrase"].chunks)
+    state, above = table["state"].to_numpy(), table["above"].to_numpy()
+    size = max(state.max(), table["base"].to_numpy().max() + max(DIGIT, len(alphabet) // DIGIT + 1)) + 1
+    base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
+    base[state], check[state] = table["base"].to_numpy(), above
+    return k, base, check, alphabet, dict(zip(table["lang"].filter(pa.array(above < 0)).to_pylist(), state[above < 0].tolist()))
+
+
 def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often each of ``phrases`` (lang, phrase) occurs in ``texts`` (lang, text), as column f."""
     tries = -(-phrases.count() // TRIE_PHRASES)
     # Phrases with the same first two words share a trie, which then holds the phrases they extend.
     shard = F.pmod(F.xxhash64("lang", F.substring("phrase", 1, 16)), F.lit(max(tries, 1))).cast("long")
     nodes = stored(phrases.select("lang", "phrase", shard.alias("shard")).groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase binary, state long, base long, above long"))
-    context, counted = texts.sparkSession.sparkContext, None
-    for k in range(tries):
-        own = nodes.where(F.col("shard") == k)
-        alphabet = _alphabet(own.select("phrase").toArrow()["phrase"].chunks)
-        table = own.select(F.when(F.col("above") < 0, F.col("lang")).alias("lang"), *(F.col(c).cast("int") for c in ("state", "base", "above"))).toArrow()
-        if not table.num_rows:
-            continue
-        state, above = table["state"].to_numpy(), table["above"].to_numpy()
-        size = max(state.max(), table["base"].to_numpy().max() + max(DIGIT, len(alphabet) // DIGIT + 1)) + 1
-        base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
-        base[state], check[state] = table["base"].to_numpy(), above
-        roots = dict(zip(table["lang"].filter(pa.array(above < 0)).to_pylist(), state[above < 0].tolist()))
-        sent = context.broadcast((base, check, alphabet, roots))
-        sums = texts.mapInArrow(_states(sent), "state long, n long").groupBy("state").agg(F.sum("n").alias("f"))
-        found = stored(nodes.where((F.col("shard") == k) & F.col("phrase").isNotNull()).join(sums, "state").select("lang", "phrase", "f"))
-        counted = found if counted is None else counted.union(found)
-    return counted if counted is not None else phrases.select("lang", "phrase", F.lit(0).cast("long").alias("f"))
+    context, counted = texts.sparkSession.sparkContext, phrases.select("lang", "phrase", F.lit(0).cast("long").alias("f")).limit(0)
+    for low in range(0, tries, TRIES_AT_ONCE):
+        some = range(low, min(low + TRIES_AT_ONCE, tries))
+        sent = context.broadcast([x for x in (_sent(nodes, k) for k in some) if x])
+        sums = texts.mapInArrow(_states(sent), "shard long, state long, n long").groupBy("shard", "state").agg(F.sum("n").alias("f"))
+        own = nodes.where(F.col("shard").between(some[0], some[-1]) & F.col("phrase").isNotNull())
+        counted = counted.union(stored(own.join(sums, ["shard", "state"]).select("lang", "phrase", "f")))
+    return counted
 
 
 def _part(first: int | F.Column, words: int | F.Column) -> F.Column:
