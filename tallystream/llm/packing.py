@@ -7,6 +7,8 @@ sequences fill batches up to a budget of tokens.
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,26 +21,53 @@ from tallystream.llm.words import blocks, scan_words
 SHARD_TOKENS = 1 << 22
 
 
+def _last_bucket(best: list[float], number: list[int], lengths: list[int]) -> tuple[list[float], list[int]]:
+    """Least padded size of all lengths up to each one with one bucket more, and where that bucket starts.
+
+    A bucket over lengths i to j - 1 holds (number[j] - number[i]) * lengths[j - 1] tokens.  For a fixed
+    start that is a line over the upper length, so only lines on the lower envelope are kept.
+    """
+    total, start = [math.inf], [0]
+    lines: deque[int] = deque()
+
+    def crossed(i: int, k: int) -> tuple[float, int]:
+        """Line ``k`` is below line ``i`` beyond the quotient of these two."""
+        return best[k] - best[i], number[k] - number[i]
+
+    for j, upper in enumerate(lengths, 1):
+        new = j - 1
+        if best[new] < math.inf:
+            while len(lines) > 1:
+                (a, b), (c, d) = crossed(lines[-2], lines[-1]), crossed(lines[-1], new)
+                if c * b > a * d:
+                    break
+                lines.pop()
+            lines.append(new)
+        while len(lines) > 1 and best[lines[1]] - number[lines[1]] * upper < best[lines[0]] - number[lines[0]] * upper:
+            lines.popleft()
+        total.append(best[lines[0]] + (number[j] - number[lines[0]]) * upper if lines else math.inf)
+        start.append(lines[0] if lines else 0)
+    return total, start
+
+
 def best_bounds(counts: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets with the least padding.
 
-    ``counts[i]`` is the number of sequences of length ``i``.
+    ``counts[i]`` is the number of sequences of length ``i``.  Time and memory grow with the
+    number of different lengths times ``buckets``.
     """
-    lengths = np.flatnonzero(counts)
-    if not len(lengths):
+    lengths = np.flatnonzero(counts).tolist()
+    if not lengths:
         return []
-    number = np.concatenate([[0], np.cumsum(counts[lengths])])
-    # Padded size of a bucket over lengths i to j - 1; what is not padding is the same for all.
-    size = np.where(np.arange(len(lengths) + 1)[:, None] < np.arange(1, len(lengths) + 1), (number[1:] - number[:, None]) * lengths.astype(float), np.inf)
-    best, choices = np.append(0.0, np.full(len(lengths), np.inf)), []
+    number = [0, *np.cumsum(counts[lengths]).tolist()]
+    best, starts = [0, *[math.inf] * len(lengths)], []
     for _ in range(min(buckets, len(lengths))):
-        total = best[:, None] + size
-        choices.append(total.argmin(axis=0))
-        best = np.append(np.inf, total.min(axis=0))
+        best, start = _last_bucket(best, number, lengths)
+        starts.append(start)
     bounds, end = [], len(lengths)
-    for choice in reversed(choices):
-        bounds.append(int(lengths[end - 1]))
-        end = int(choice[end - 1])
+    for start in reversed(starts):
+        bounds.append(lengths[end - 1])
+        end = start[end]
     return bounds[::-1]
 
 
