@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 TABLE_COLUMNS = ["country", "windowStart", "windowEnd", "totalAmount", "emitted_at", "emissions"]
 
+#: Rows of ``latest_per_key`` as they are stored.
+LATEST_SCHEMA = (
+    "country string, windowStart bigint, windowEnd bigint, totalAmount double, emitted_at timestamp, "
+    "_arrival struct<ts: timestamp, p: int, o: bigint>, emissions bigint"
+)
+
 
 def _arrival():
     return F.struct(
@@ -53,20 +59,16 @@ def applied_offsets(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("msg_partition").agg(F.max("msg_offset").alias("applied_offset"))
 
 
-def merge_latest(
-    table: DataFrame, offsets: DataFrame, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of decoded total messages into ``(table, offsets)``.
-
-    ``table`` carries the hidden ``_arrival`` column of ``latest_per_key``.
-    Returns the new table and the new applied offsets.
-    """
-    fresh = batch.join(offsets, "msg_partition", "left").where(
+def not_applied(batch: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Messages of ``batch`` beyond the applied ``offsets`` of their topic partition."""
+    return batch.join(offsets, "msg_partition", "left").where(
         F.col("applied_offset").isNull() | (F.col("msg_offset") > F.col("applied_offset"))
     ).drop("applied_offset")
-    incoming = latest_per_key(fresh)
-    both = table.unionByName(incoming)
-    merged = both.groupBy("country", "windowStart").agg(
+
+
+def newest(rows: DataFrame) -> DataFrame:
+    """Reduce results of ``latest_per_key`` over separate messages to one row per key."""
+    return rows.groupBy("country", "windowStart").agg(
         F.max(F.struct("_arrival", "windowEnd", "totalAmount")).alias("_last"),
         F.sum("emissions").alias("emissions"),
     ).select(
@@ -78,9 +80,20 @@ def merge_latest(
         F.col("_last._arrival").alias("_arrival"),
         "emissions",
     )
+
+
+def merge_latest(
+    table: DataFrame, offsets: DataFrame, batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of decoded total messages into ``(table, offsets)``.
+
+    ``table`` carries the hidden ``_arrival`` column of ``latest_per_key``.
+    Returns the new table and the new applied offsets.
+    """
+    fresh = not_applied(batch, offsets)
     new_offsets = (
         offsets.unionByName(applied_offsets(fresh))
         .groupBy("msg_partition")
         .agg(F.max("applied_offset").alias("applied_offset"))
     )
-    return merged, new_offsets
+    return newest(table.unionByName(latest_per_key(fresh))), new_offsets

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +19,13 @@ from tallystream.operators.event_time import with_event_time
 from tallystream.operators.lateness import closed, with_arrival_max, with_late
 from tallystream.operators.windows import encode_totals, with_window
 from tallystream.plans.common import messages
+from tallystream.sources.tables import written_so_far
 
 TOTALS = "country string, windowStart bigint, windowEnd bigint, totalAmount double, value string, run_hour timestamp"
 # A row without a window holds the clock alone, which may have moved without leaving a window open.
 STATE = "country string, windowStart bigint, totalAmount double, clock bigint, run_hour timestamp"
 
 
-def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _replace_hour(df: DataFrame, hour: dt.datetime, path: str) -> None:
     rows = df.withColumn("run_hour", F.timestamp_seconds(F.lit(int(hour.timestamp()))))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_hour").parquet(path)
@@ -48,7 +38,7 @@ def run_hour(spark: SparkSession, data_dir: str, root: str, hour: dt.datetime) -
     own = F.date_trunc("millisecond", "msg_ts")
     orders = with_event_time(decode_orders(msgs, own), own).select(*ARRIVAL_ORDER, "country", "amount", "event_ms")
 
-    state = _table(spark, root + "/state", STATE)
+    state = written_so_far(spark, root + "/state", STATE)
     last = state.where(F.col("run_hour") < F.timestamp_seconds(F.lit(begin))).select(F.max("run_hour")).first()[0]
     left = state.where(F.col("run_hour") == F.lit(last)) if last else state.limit(0)
     clock = left.select(F.max("clock")).first()[0]
@@ -80,7 +70,7 @@ def continued_batch_totals(spark: SparkSession, data_dir: str, root: str | None
     """
     root = root or shared_dir(spark, "continued")
     hours = messages(spark, data_dir).select(F.unix_seconds(F.date_trunc("hour", "msg_ts")).alias("h")).distinct()
-    last = _table(spark, root + "/state", STATE).select(F.unix_seconds(F.max("run_hour"))).first()[0]
+    last = written_so_far(spark, root + "/state", STATE).select(F.unix_seconds(F.max("run_hour"))).first()[0]
     for row in sorted(hours.where(F.col("h") > last).collect() if last is not None else hours.collect()):
         run_hour(spark, data_dir, root, dt.datetime.fromtimestamp(row.h, dt.timezone.utc))
-    return _table(spark, root + "/totals", TOTALS).select("run_hour", "country", "windowStart", "windowEnd", "totalAmount")
+    return written_so_far(spark, root + "/totals", TOTALS).select("run_hour", "country", "windowStart", "windowEnd", "totalAmount")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
@@ -30,3 +31,13 @@ def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_job_runs(spark: SparkSession, path: str) -> DataFrame:
     """The log of job runs: one row per start."""
     return spark.read.schema(schemas.JOB_RUN).parquet(path)
+
+
+def written_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

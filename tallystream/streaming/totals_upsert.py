@@ -1,10 +1,12 @@
 """Keep a table of the latest total per country and window from the output topic.
 
-The stream's state (latest message per key and its emission count) lives in
-the checkpoint; every micro-batch's changed keys are merged into a versioned
-snapshot table (see ``keyed_table``).  A stop and restart neither loses nor
-doubles any message's effect.  A stream with a new checkpoint continues an existing
-table: the total emitted last wins, with the count of the stream that delivered it.
+Each micro-batch adds the latest total and the number of emissions of the keys that it holds, as
+a partition of its own.  Reading the table takes the total that arrived last and adds up the
+emissions.  A retried micro-batch replaces its partition, so a stop and restart neither loses nor
+doubles any message's effect, and no table is rewritten as it grows.
+
+A stream with a new checkpoint continues an existing table; messages that it reads again count
+as emitted again.
 """
 
 from __future__ import annotations
@@ -12,64 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DoubleType, LongType, StringType, StructField, StructType, TimestampType,
-)
 
 from tallystream.config import use_utc
+from tallystream.operators.upsert import LATEST_SCHEMA, TABLE_COLUMNS, latest_per_key, newest
 from tallystream.operators.windows import decode_totals
-from tallystream.streaming import keyed_table
-
-TABLE_SCHEMA = StructType(
-    [
-        StructField("country", StringType()),
-        StructField("windowStart", LongType()),
-        StructField("windowEnd", LongType()),
-        StructField("totalAmount", DoubleType()),
-        StructField("emitted_at", TimestampType()),
-        StructField("emissions", LongType()),
-    ]
-)
-
-
-def latest_totals_changes(total_messages: DataFrame) -> DataFrame:
-    """Streaming aggregation: per key, the last-arriving well-formed total and the emission count."""
-    good = decode_totals(total_messages).where(~F.col("malformed"))
-    arrival = F.struct(
-        F.col("msg_ts").alias("ts"), F.col("msg_partition").alias("p"), F.col("msg_offset").alias("o")
-    )
-    return good.groupBy("country", "windowStart").agg(
-        F.max(F.struct(arrival.alias("arrival"), "windowEnd", "totalAmount")).alias("_last"),
-        F.count(F.lit(1)).alias("emissions"),
-    ).select(
-        "country",
-        "windowStart",
-        F.col("_last.windowEnd").alias("windowEnd"),
-        F.col("_last.totalAmount").alias("totalAmount"),
-        F.col("_last.arrival.ts").alias("emitted_at"),
-        "emissions",
-    )
+from tallystream.sources.tables import written_so_far
 
 
 def _merge_into(table_root: str):
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+    def merge(total_messages: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint and outlives restarts.
-        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        versions = keyed_table.committed(spark, table_root)
-        if any(folder.endswith(f"-{batch}") for folder in versions.values()):
-            return
-        previous = keyed_table.read_latest(spark, table_root, TABLE_SCHEMA)
-        both = previous.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
-        merged = (
-            both.groupBy("country", "windowStart")
-            .agg(F.max(F.struct("emitted_at", "_new", "windowEnd", "totalAmount", "emissions")).alias("_last"))
-            .select("country", "windowStart", "_last.*")
-            .select(*TABLE_SCHEMA.fieldNames())
-        )
-        # A fresh folder per attempt; Spark's own _SUCCESS marks it committed.
-        target = keyed_table.new_attempt_path(table_root, max(versions, default=-1) + 1, batch)
-        merged.write.mode("errorifexists").parquet(target)
+        query = total_messages.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = latest_per_key(decode_totals(total_messages)).withColumns({"query": F.lit(query), "batch": F.lit(batch_id)})
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("query", "batch").parquet(table_root)
 
     return merge
 
@@ -81,18 +38,14 @@ def start_totals_upsert(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Merge every micro-batch's changed keys into the versioned table under ``table_root``."""
+    """Merge every micro-batch of ``total_messages`` into the table under ``table_root``."""
     use_utc(spark)
-    writer = (
-        latest_totals_changes(total_messages)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_into(table_root))
-    )
+    writer = total_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_merge_into(table_root))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return keyed_table.read_latest(spark, table_root, TABLE_SCHEMA)
+    """One row per country and window, with the total that arrived last."""
+    return newest(written_so_far(spark, table_root, LATEST_SCHEMA)).select(*TABLE_COLUMNS)

@@ -100,10 +100,15 @@ def test_new_checkpoint_continues_the_table(spark, scratch):
 
 
 def test_retried_batch_is_merged_once(spark, scratch):
-    changes = spark.createDataFrame([("DE", 0, 60000, 1.0, None, 1)], TU.TABLE_SCHEMA)
+    import datetime as dt
+
+    text = '{"country":"DE","windowStart":0,"windowEnd":60000,"totalAmount":1.0}'
+    message = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 2, 8, 0, 0), text)], schemas.TOTAL_MESSAGE)
     root = os.path.join(scratch, "table")
     spark.sparkContext.setLocalProperty("sql.streaming.queryId", "made-up-query")
+    emissions = []
     for batch in (0, 0, 1):
-        TU._merge_into(root)(changes, batch)
+        TU._merge_into(root)(message, batch)
+        emissions += [(r.country, r.totalAmount, r.emissions) for r in TU.read_table(spark, root).collect()]
     spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
-    assert TU.keyed_table.committed_versions(spark, root) == [0, 1]
+    assert emissions == [("DE", 1.0, 1), ("DE", 1.0, 1), ("DE", 1.0, 2)]

@@ -53,3 +53,23 @@ def test_run_upsert_twice_is_idempotent(spark, tiny_dir, scratch):
     second = sorted(tuple(r) for r in totals.run_totals_upsert(spark, tiny_dir, root).collect())
     direct = sorted(tuple(r) for r in totals.latest_totals_upsert(spark, tiny_dir).collect())
     assert first == second == direct
+
+
+def test_runs_over_a_growing_topic(spark, scratch):
+    import os
+
+    from tallystream.plans import totals
+
+    msgs = total_messages(spark, ITEMS).select("msg_partition", "msg_offset", "msg_ts", "value")
+    root = os.path.join(scratch, "grown")
+    for upto in (0, 2, 5, 5):
+        folder = os.path.join(scratch, f"topic-{len(os.listdir(scratch))}")
+        msgs.where(f"msg_offset < {upto}").write.parquet(folder + "/total_messages.parquet")
+        got = totals.run_totals_upsert(spark, folder, root)
+        assert as_set(got) == as_set(totals.latest_totals_upsert(spark, folder))
+    # A run that ended before it wrote its offsets is repeated by the next one.
+    last = spark.read.parquet(root + "/offsets").where("run < 3")
+    again = os.path.join(scratch, "repeated")
+    last.write.partitionBy("run").parquet(again + "/offsets")
+    spark.read.parquet(root + "/totals").write.partitionBy("run").parquet(again + "/totals")
+    assert as_set(totals.run_totals_upsert(spark, folder, again)) == as_set(got)
