@@ -2,9 +2,10 @@
 
 Counting goes by length.  A phrase can be frequent only if the two phrases one word shorter in
 it are, so a scan proposes the phrases whose parts passed, summed up before the shuffle.  The
-proposals become double-array tries of bounded size.  Each trie is sent to all
-tasks, which walk it from every word of their texts at once and count the states they reach;
-Spark adds up the counts.  Phrases never cross a piece of text between two punctuation marks.
+proposals become double-array tries of bounded size.  One more scan finds what follows from every
+word on, as far as it may be a phrase, and Spark brings it, summed up, to the trie that holds its
+beginning.  The trie is walked along it and counts the states reached.  So the work grows with the
+texts, not with texts times tries.  Phrases never cross a piece of text between two punctuation marks.
 
 Between tasks a word is its 64-bit key, and a phrase the keys of its words in a row.
 """
@@ -15,6 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tallystream.llm.storage import stored
@@ -24,9 +26,6 @@ from tallystream.llm.words import Words, blocks, mix, scan_words
 #: Phrases in one trie.  A task builds a trie, so this bounds its memory.
 TRIE_PHRASES = 250_000
 
-#: Tries that a scan of the texts walks; more take more scans.
-TRIES_AT_ONCE = 4
-
 #: A word takes two steps in a trie, by the quotient and the rest of its number: few symbols pack densely.
 DIGIT = 1024
 
@@ -93,37 +92,71 @@ def _vocabulary(batches):
         )
 
 
+def _added_up(found):
+    """Adds up equal phrases of ``found``: languages, each phrase's one of them, and the keys of its words."""
+    names, held = [], {}
+
+    def rows(tally):
+        _, columns, counts = tally
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(columns[:, 0].astype(np.int64))), _packed(columns[:, 1:]), pa.array(counts)], names=["lang", "phrase", "n"])
+
+    for block_names, lang, words in found:
+        names += [x for x in block_names if x not in names]
+        code = np.array([names.index(x) for x in block_names], np.uint64)[lang]
+        key = _phrase_key(_lang_keys(block_names)[lang], words)
+        own = held.setdefault(len(words), [])
+        own.append(_distinct(key, np.stack([code, *words], 1), np.ones(len(key), np.int64)))
+        if sum(len(x[0]) for x in own) > 2 * HELD:
+            own[:] = [_distinct(*map(np.concatenate, zip(*own)))]
+            if len(own[0][0]) > HELD:
+                yield rows(own.pop())
+    for own in held.values():
+        if own:
+            yield rows(_distinct(*map(np.concatenate, zip(*own))))
+
+
+def _passed(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether the filter ``bits`` has each phrase key."""
+    cell = key >> np.uint64(64 - FILTER_BITS)
+    return (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _proposals(length: int, passed):
     """Scans for phrases of ``length`` words whose two shorter parts are in the filter ``passed``."""
 
-    def scan(batches):
-        bits, names, held = passed.value, [], []
-        for words, joined, block_names, lang in _read(batches):
-            lang_key = _lang_keys(block_names)[lang]
+    def found(batches):
+        for words, joined, names, lang in _read(batches):
             at = np.flatnonzero(joined)
             for d in range(1, length - 1):
                 at = at[joined[at + d]]
             n = len(words.key) - length + 2
-            part = _phrase_key(lang_key[:n], [words.key[d : n + d] for d in range(length - 1)]) >> np.uint64(64 - FILTER_BITS)
-            known = (bits[part >> np.uint64(3)] >> (part & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            known = _passed(passed.value, _phrase_key(_lang_keys(names)[lang[:n]], [words.key[d : n + d] for d in range(length - 1)]))
             at = at[known[at] & known[at + 1]]
-            names += [x for x in block_names if x not in names]
-            code = np.array([names.index(x) for x in block_names], np.uint64)[lang[at]]
-            columns = np.stack([code, *(words.key[at + d] for d in range(length))], 1)
-            key = _phrase_key(lang_key[at], [words.key[at + d] for d in range(length)])
-            held.append(_distinct(key, columns, np.ones(len(at), np.int64)))
-            if sum(len(x[0]) for x in held) > 2 * HELD:
-                held = [_distinct(*map(np.concatenate, zip(*held)))]
-                if len(held[0][0]) > HELD:
-                    yield rows(held.pop(), names)
-        if held:
-            yield rows(_distinct(*map(np.concatenate, zip(*held))), names)
-
-    def rows(tally, names):
-        _, columns, counts = tally
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(columns[:, 0].astype(np.int64))), _packed(columns[:, 1:]), pa.array(counts)], names=["lang", "phrase", "n"])
+            yield names, lang[at], [words.key[at + d] for d in range(length)]
+
+    return lambda batches: _added_up(found(batches))
 
-    return scan
+
+def _openings(shortest: int, longest: int, passed):
+    """Scans for what follows from each word on, as far as it is in the filter ``passed`` of phrases and their beginnings."""
+
+    def found(batches):
+        for words, joined, names, lang in _read(batches):
+            at = np.arange(len(words.key))
+            for d in range(shortest - 1):
+                at = at[joined[at + d]]
+            key = _phrase_key(_lang_keys(names)[lang[at]], [words.key[at + d] for d in range(shortest)])
+            known = _passed(passed.value, key)
+            at, key = at[known], key[known]
+            for length in range(shortest, longest + 1):
+                further = joined[at + length - 1] & (length < longest)
+                longer = _phrase_key(key[further], [words.key[at[further] + length]])
+                further[further] = known = _passed(passed.value, longer)
+                ends = at[~further]
+                yield names, lang[ends], [words.key[ends + d] for d in range(length)]
+                at, key = at[further], longer[known]
+
+    return lambda batches: _added_up(found(batches))
 
 
 def _filter(phrases: DataFrame):
@@ -131,9 +164,10 @@ def _filter(phrases: DataFrame):
 
     def cells(batches):
         for batch in batches:
-            if batch.num_rows:
-                lang = batch.column("lang").dictionary_encode()
-                keys = np.frombuffer(b"".join(batch.column("phrase").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            size = pc.binary_length(batch.column("phrase"))
+            for part in (batch.filter(pc.equal(size, x)) for x in size.unique()):
+                lang = part.column("lang").dictionary_encode()
+                keys = np.frombuffer(b"".join(part.column("phrase").to_pylist()), np.uint64).reshape(part.num_rows, -1)
                 at = _phrase_key(_lang_keys(lang.dictionary.to_pylist())[lang.indices.to_numpy()], list(keys.T)) >> np.uint64(64 - FILTER_BITS)
                 yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(5)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(31))).astype(np.int64))], names=["cell", "bits"])
 
@@ -143,112 +177,66 @@ def _filter(phrases: DataFrame):
     return phrases.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
 
-def _built(table: pa.Table) -> pa.Table:
-    """The nodes of one trie, with the phrase of each node that stands for one."""
-    lang = table["lang"].combine_chunks().dictionary_encode()
-    phrases = pa.concat_arrays(table["phrase"].chunks)
-    ends = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset : phrases.offset + len(phrases) + 1]
-    words = np.frombuffer(phrases.buffers()[2], np.int64, (ends[-1] - ends[0]) // 8, ends[0])
-    length = np.diff(ends) // 8
-    real = np.arange(length.max()) < length[:, None]
-    number = np.zeros(real.shape, np.int64)
-    number[real] = np.unique(words, return_inverse=True)[1]
-    symbols = np.where(np.repeat(real, 2, 1), np.stack(np.divmod(number, DIGIT), 2).reshape(len(phrases), -1) + 1, 0)
-    roots = len(lang.dictionary)
-    node, parent, symbol = trie_nodes(lang.indices.to_numpy(), symbols, 2 * length, roots)
-    slot, base = double_array(parent, symbol, roots)
-    of = np.full(len(parent), len(phrases))
-    of[node] = np.arange(len(phrases))
-    rows = pa.array(of, mask=of == len(phrases))
-    return pa.table({
-        "shard": pa.array(np.full(len(parent), table["shard"][0].as_py())),
-        "lang": pa.concat_arrays([lang.dictionary, lang.dictionary.take(lang.indices.take(rows[roots:]))]),
-        "phrase": phrases.take(rows),
-        "state": pa.array(slot),
-        "base": pa.array(base),
-        "above": pa.array(np.where(parent < 0, -1, slot[parent])),
-    })
-
-
-def _states(tries):
-    """Counts how often each state of the ``tries`` is reached from any word."""
-
-    def scan(batches):
-        counts, reached = [np.zeros(len(check), np.int64) for _, _, check, _, _ in tries.value], [[] for _ in tries.value]
-
-        def add_up(i):
-            state, n = np.unique(np.concatenate([np.zeros(0, np.int64), *reached[i]]), return_counts=True)
-            counts[i][state] += n
-            reached[i].clear()
+def _unpacked(phrases: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the words of packed phrases, a row for each phrase, and which of them are there."""
+    length = pc.binary_length(phrases).to_numpy() // 8
+    real = np.arange(length.max(initial=0)) < length[:, None]
+    keys = np.zeros(real.shape, np.int64)
+    keys[real] = np.frombuffer(b"".join(phrases.to_pylist()), np.int64)
+    return keys, real
 
-        for words, joined, names, lang in _read(batches):
-            keys, which = np.unique(words.key.view(np.int64), return_inverse=True)
-            for i, (_, base, check, alphabet, roots) in enumerate(tries.value):
-                number = np.minimum(np.searchsorted(alphabet, keys), len(alphabet) - 1)
-                known = (alphabet[number] == keys)[which]
-                digits = np.divmod(number[which], DIGIT)
-                state = np.array([roots.get(x, -1) for x in names])[lang]
-                at = np.flatnonzero(known & (state >= 0))
-                state = state[at]
-                while len(at):
-                    for digit in digits:
-                        slot = base[state] + digit[at] + 1
-                        right = (check[slot] == state) & known[at]
-                        at, state = at[right], slot[right]
-                    reached[i].append(state)
-                    further = joined[at]
-                    at, state = at[further] + 1, state[further]
-                if sum(map(len, reached[i])) > 4 * HELD:
-                    add_up(i)
-        for i, (shard, *_) in enumerate(tries.value):
-            add_up(i)
-            state = np.flatnonzero(counts[i])
-            for a in range(0, len(state), 100_000):
-                part = state[a : a + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), shard)), pa.array(part), pa.array(counts[i][part])], names=["shard", "state", "n"])
-
-    return scan
-
-
-def _alphabet(phrases: list[pa.Array]) -> np.ndarray:
-    """The different words of packed phrases, read in place."""
-    found = [np.zeros(0, np.int64)]
-    for part in phrases:
-        _, offsets, body = part.buffers()
-        ends = np.frombuffer(offsets, np.int32)[part.offset : part.offset + len(part) + 1]
-        if body is not None and ends[-1] > ends[0]:
-            found.append(np.unique(np.frombuffer(body, np.int64, (ends[-1] - ends[0]) // 8, ends[0])))
-    return np.unique(np.concatenate(found))
-
-
-def _sent(nodes: DataFrame, k: int) -> tuple | None:
-    """Trie ``k`` as tasks walk it: its number, base, check, alphabet, and the root of each language."""
-    own = nodes.where(F.col("shard") == k)
-    table = own.select(F.when(F.col("above") < 0, F.col("lang")).alias("lang"), *(F.col(c).cast("int") for c in ("state", "base", "above"))).toArrow()
-    if not table.num_rows:
-        return None
-    alphabet = _alphabet(own.select("phrase").toArrow()["phrase"].chunks)
-    state, above = table["state"].to_numpy(), table["above"].to_numpy()
-    size = max(state.max(), table["base"].to_numpy().max() + max(DIGIT, len(alphabet) // DIGIT + 1)) + 1
-    base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
-    base[state], check[state] = table["base"].to_numpy(), above
-    return k, base, check, alphabet, dict(zip(table["lang"].filter(pa.array(above < 0)).to_pylist(), state[above < 0].tolist()))
+
+def _walked(phrases: pa.Table, openings: pa.Table) -> pa.Table:
+    """Builds a trie of ``phrases``, walks it along all ``openings`` at once and adds up their n in the states they reach."""
+    if not len(phrases) or not len(openings):
+        return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.binary()), "f": pa.array([], pa.int64())})
+    keys, real = _unpacked(phrases["phrase"])
+    alphabet = np.unique(keys[real])
+    lang = phrases["lang"].combine_chunks().dictionary_encode()
+    roots = len(lang.dictionary)
+    digits = np.stack(np.divmod(np.searchsorted(alphabet, keys), DIGIT), 2).reshape(len(keys), -1) + 1
+    node, parent, symbol = trie_nodes(lang.indices.to_numpy(), np.where(np.repeat(real, 2, 1), digits, 0), 2 * real.sum(1), roots)
+    slot, slot_base = double_array(parent, symbol, roots)
+    size = max(slot.max(), slot_base.max() + symbol.max()) + 1
+    base, check, counts = np.zeros(size, np.int64), np.full(size, -1), np.zeros(size, np.int64)
+    base[slot], check[slot[roots:]] = slot_base, slot[parent[roots:]]
+
+    keys, real = _unpacked(openings["phrase"])
+    state = pc.fill_null(pc.index_in(openings["lang"], lang.dictionary), -1).to_numpy()
+    at = np.flatnonzero(state >= 0)
+    state, n = state[at], openings["n"].to_numpy()
+    for word, there in zip(keys.T, real.T):
+        number = np.minimum(np.searchsorted(alphabet, word[at]), len(alphabet) - 1)
+        right = there[at] & (alphabet[number] == word[at])
+        at, state, number = at[right], state[right], number[right]
+        for digit in (number // DIGIT, number % DIGIT):
+            # A state without a child for the symbol may point behind the last slot.
+            state, above = np.minimum(base[state] + digit + 1, size - 1), state
+            state = np.where(check[state] == above, state, -1)
+            state[above < 0] = -1
+        at, state = at[state >= 0], state[state >= 0]
+        np.add.at(counts, state, n[at])
+    _, first = np.unique(node, return_index=True)
+    f = counts[slot[node[first]]]
+    return phrases.select(["lang", "phrase"]).take(first[f > 0]).append_column("f", pa.array(f[f > 0]))
 
 
 def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each of ``phrases`` (lang, phrase) occurs in ``texts`` (lang, text), as column f."""
-    tries = -(-phrases.count() // TRIE_PHRASES)
-    # Phrases with the same first two words share a trie, which then holds the phrases they extend.
-    shard = F.pmod(F.xxhash64("lang", F.substring("phrase", 1, 16)), F.lit(max(tries, 1))).cast("long")
-    nodes = stored(phrases.select("lang", "phrase", shard.alias("shard")).groupBy("shard").applyInArrow(_built, "shard long, lang string, phrase binary, state long, base long, above long"))
-    context, counted = texts.sparkSession.sparkContext, phrases.select("lang", "phrase", F.lit(0).cast("long").alias("f")).limit(0)
-    for low in range(0, tries, TRIES_AT_ONCE):
-        some = range(low, min(low + TRIES_AT_ONCE, tries))
-        sent = context.broadcast([x for x in (_sent(nodes, k) for k in some) if x])
-        sums = texts.mapInArrow(_states(sent), "shard long, state long, n long").groupBy("shard", "state").agg(F.sum("n").alias("f"))
-        own = nodes.where(F.col("shard").between(some[0], some[-1]) & F.col("phrase").isNotNull())
-        counted = counted.union(stored(own.join(sums, ["shard", "state"]).select("lang", "phrase", "f")))
-    return counted
+    """How often each of ``phrases`` (lang, phrase) occurs in ``texts`` (lang, text), as column f.
+
+    The texts are scanned once, however many tries there are.
+    """
+    size = (F.length("phrase") / 8).cast("int")
+    count, shortest, longest = phrases.agg(F.count("*"), F.min(size), F.max(size)).first()
+    if not count:
+        return phrases.select("lang", "phrase", F.lit(0).cast("long").alias("f"))
+    beginnings = phrases.select("lang", "phrase", F.explode(F.sequence(F.lit(shortest), size)).alias("words")).select("lang", _part(0, F.col("words")).alias("phrase"))
+    openings = texts.mapInArrow(_openings(shortest, longest, _filter(beginnings)), "lang string, phrase binary, n long")
+    openings = openings.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # What begins alike shares a trie, so an opening meets all phrases that it can hold.
+    shard = F.pmod(F.xxhash64("lang", _part(0, shortest)), F.lit(-(-count // TRIE_PHRASES))).alias("shard")
+    tries = phrases.select("lang", "phrase", shard).groupBy("shard")
+    return stored(tries.cogroup(openings.select("lang", "phrase", "n", shard).groupBy("shard")).applyInArrow(_walked, "lang string, phrase binary, f long"))
 
 
 def _part(first: int | F.Column, words: int | F.Column) -> F.Column:

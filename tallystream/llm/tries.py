@@ -32,7 +32,7 @@ def double_array(parent: np.ndarray, symbol: np.ndarray, roots: int) -> tuple[np
         if 2 * len(c) <= most:  # small enough for gaps that were passed over
             at, most = roots, len(c)
         while True:
-            if at + 256 + width > len(used):
+            while at + 256 + width > len(used):
                 used = np.r_[used, np.zeros(len(used), bool)]
             free = at + np.arange(256)
             # Most places fail for one of the first few children.

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tallystream.llm import phrases
 from tallystream.llm.tries import double_array, trie_nodes
@@ -49,6 +50,24 @@ def test_same_ranking_as_brute_force(spark, monkeypatch):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_texts_are_scanned_once_for_many_tries(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([("en", "a b c d e f g h a b c. a b")] * 7, "lang string, text string").mapInArrow(counted, "lang string, text string")
+    key = {w: int(k).to_bytes(8, "little") for w, k in zip("abcdefgh", phrases.scan_words(pa.array(["a b c d e f g h"]), lower=True).key)}
+    wanted = {"ab": 21, "abc": 14, "bc": 14, "cdef": 7, "h": 7, "a": 21, "ca": 0, "ha": 7, "fgh": 7}
+    asked = spark.createDataFrame([("en", b"".join(key[w] for w in p)) for p in wanted] + [("de", key["a"])], "lang string, phrase binary")
+    got = {(r.lang, bytes(r.phrase)): r.f for r in phrases.phrase_counts(texts, asked).collect()}
+    assert got == {("en", b"".join(key[w] for w in p)): f for p, f in wanted.items() if f}
+    assert read.value == 7
+
+
 def test_trie_holds_exactly_its_sequences():
     draw = np.random.default_rng(1)
     length = draw.integers(1, 5, 3000)
