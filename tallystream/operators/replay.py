@@ -41,7 +41,8 @@ def is_blank(line: Column) -> Column:
 
 
 def trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, _WS + r"^\s+|\s+$", "")
+    """``line`` without white space around it; text in braces, as most lines are, is not searched for any."""
+    return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(F.regexp_replace(line, _WS + r"^\s+|\s+$", ""))
 
 
 def single_object_text(text: Column) -> Column:
@@ -49,13 +50,15 @@ def single_object_text(text: Column) -> Column:
 
     Wrapped in brackets, one value reads as an array of length one; as the value of an
     object's key, it leaves that object whole.  Text after the brace breaks one or the
-    other.  The strict variant parse that follows rejects what these structural checks let
-    through (single quotes, bare NaN).
+    other.  Text whose only closing brace is its last character has nothing after it and needs
+    neither check.  The strict variant parse that follows rejects what these structural checks
+    let through (single quotes, bare NaN).
     """
+    flat = F.instr(text, "}") == F.length(text)
     array = F.concat(F.lit("["), text, F.lit("]"))
     member = F.concat(F.lit('{"v":'), text, F.lit("}"))
     one = (F.json_array_length(array) == 1) & F.json_object_keys(member).isNotNull()
-    return F.coalesce(text.startswith("{") & one, F.lit(False))
+    return F.coalesce(text.startswith("{") & (flat | one), F.lit(False))
 
 
 def source_time(ts_text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.config import ARRIVAL_ORDER, shared_dir, written_once
+from tallystream.functions import json_fields as J
 from tallystream.operators import replay as R
 from tallystream.operators.ordering import in_order, numbered
 from tallystream.plans.common import messages
@@ -22,19 +23,22 @@ def export_replay_files(spark: SparkSession, data_dir: str, output_dir: str | No
     R.allow_duplicate_keys(spark)
     msgs = messages(spark, data_dir)
     judged = R.classify_lines(msgs.withColumn("line", R.trimmed(F.col("value"))))
-    # Judged once; both outputs read what was written.
-    judged = written_once(judged.select(*msgs.columns, F.col("source_time").isNotNull().alias("good")), "export")
+    judged = J.evaluate_once(judged, F.col("source_time").isNotNull(), "good")
+    one_line = F.replace(F.replace("line", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    # Judged and put in one line once; all outputs read what was written.
+    value = F.when(F.col("good"), one_line).otherwise(F.col("value")).alias("value")
+    judged = written_once(judged.select(*[c for c in msgs.columns if c != "value"], value, "good"), "export")
     root = output_dir or shared_dir(spark, "export")
     judged.where(~F.col("good")).drop("good").write.mode("errorifexists").parquet(root + "/set_aside")
 
-    good = numbered(judged.where("good").drop("good"), list(ARRIVAL_ORDER), "_n").withColumn("file_hour", F.date_trunc("hour", "msg_ts"))
+    good = numbered(judged.where("good").select(*ARRIVAL_ORDER, "value"), list(ARRIVAL_ORDER), "_n").withColumn("file_hour", F.date_trunc("hour", "msg_ts"))
     hours = good.groupBy("file_hour").agg(F.min("_n").alias("_first"))  # hours follow each other in arrival order
     lines = good.join(F.broadcast(hours), "file_hour").select(
         "file_hour",
         (F.col("_n") - F.col("_first") + 1).alias("line_no"),
         "msg_partition",
         "msg_offset",
-        F.regexp_replace(R.trimmed(F.col("value")), "[\r\n]", " ").alias("line"),
+        F.col("value").alias("line"),
     )
     text = in_order(lines, "file_hour", "line_no").select("file_hour", F.col("line").alias("value"))
     text.write.mode("errorifexists").partitionBy("file_hour").text(root + "/files")
