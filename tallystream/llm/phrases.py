@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tallystream.llm.storage import stored
+from tallystream.llm.storage import small_batches, stored
 from tallystream.llm.tries import double_array, trie_nodes
-from tallystream.llm.words import Words, blocks, mix, scan_words
+from tallystream.llm.words import BLOCK_BYTES, Words, blocks, mix, scan_words
 
 #: Phrases in one trie.  A task builds a trie, so this bounds its memory.
 TRIE_PHRASES = 250_000
@@ -35,14 +35,17 @@ FILTER_BITS = 27
 #: Different phrases that a task adds up before it passes them on.
 HELD = 1 << 16
 
+#: Bytes of text scanned at once for phrases.  Every task holds many times as much while it scans.
+SCANNED = 1 << 18
+
 _PIECE_END, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\v\f\r")] = True
 _BETWEEN[list(b".,;:!?\n\v\f\r \t")] = True
 
 
-def _read(batches):
+def _read(batches, size: int = SCANNED):
     """Per block: its words, whether each word and the next lie in one piece, languages, and each word's one of them."""
-    for block in blocks(batches):
+    for block in blocks(batches, size=size):
         words = scan_words(block.column("text"), lower=True, between=_BETWEEN)
         if not len(words.key):
             continue
@@ -74,15 +77,19 @@ def _packed(keys: np.ndarray) -> pa.Array:
 
 def _distinct(key: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Adds up the counts of equal rows.  Unequal rows with one key, if any, stay apart."""
-    found, first, which = np.unique(key, return_index=True, return_inverse=True)
-    other = (columns != columns[first][which]).any(1)
-    total = np.bincount(which, np.where(other, 0, counts), len(found)).astype(np.int64)
-    return np.r_[found, key[other]], np.r_[columns[first], columns[other]], np.r_[total, counts[other]]
+    if not len(key):
+        return key, columns, counts
+    order = np.argsort(key)
+    key, columns, counts = key[order], columns[order], counts[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    other = (columns != np.repeat(columns[first], np.diff(np.r_[first, len(key)]), 0)).any(1)
+    total = np.add.reduceat(np.where(other, 0, counts), first)
+    return np.r_[key[first], key[other]], np.r_[columns[first], columns[other]], np.r_[total, counts[other]]
 
 
 def _vocabulary(batches):
     """Every word with its text and count, once for each block and language."""
-    for words, _, names, lang in _read(batches):
+    for words, _, names, lang in _read(batches, BLOCK_BYTES):
         _, first, counts = np.unique(_phrase_key(_lang_keys(names)[lang], [words.key]), return_index=True, return_counts=True)
         body = words.data.tobytes()
         text = [body[a:b].lower() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
@@ -257,15 +264,17 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3, top:
     rank (by score, a, then phrase), phrase, a, l, r, n (all words of the language) and score.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = stored(texts.mapInArrow(_vocabulary, "lang string, phrase binary, text string, n long").groupBy("lang", "phrase", "text").agg(F.sum("n").alias("n")))
-    level = words.where(F.col("n") >= min_count).select("lang", "phrase")
-    frequent = level.limit(0)
-    for length in range(2, max_words + 1):
-        seen = texts.mapInArrow(_proposals(length, _filter(level)), "lang string, phrase binary, n long")
-        level = stored(seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
-        frequent = frequent.union(level)
+    with small_batches(docs.sparkSession):
+        words = stored(texts.mapInArrow(_vocabulary, "lang string, phrase binary, text string, n long").groupBy("lang", "phrase", "text").agg(F.sum("n").alias("n")))
+        level = words.where(F.col("n") >= min_count).select("lang", "phrase")
+        frequent = level.limit(0)
+        for length in range(2, max_words + 1):
+            seen = texts.mapInArrow(_proposals(length, _filter(level)), "lang string, phrase binary, n long")
+            level = stored(seen.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
+            frequent = frequent.union(level)
+        counts = phrase_counts(texts, frequent)
     # Words are counted already.
-    counts = phrase_counts(texts, frequent).union(words.where(F.col("n") >= min_count).select("lang", "phrase", "n"))
+    counts = counts.union(words.where(F.col("n") >= min_count).select("lang", "phrase", "n"))
 
     size = (F.length("phrase") / 8).cast("int")
     found = counts.where(size > 1).select("lang", "phrase", F.col("f").alias("a"), size.alias("size"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tallystream.llm import phrases
 from tallystream.llm.tries import double_array, trie_nodes
@@ -68,6 +69,22 @@ def test_texts_are_scanned_once_for_many_tries(spark, monkeypatch):
     assert read.value == 7
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    large = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            large.add(int(batch.nbytes > 8 << 20))
+            yield batch
+
+    texts = spark.range(0, 600, 1, 1).select(F.lit("en").alias("lang"), F.concat(F.lit("two words "), F.repeat(F.lit("x"), 30_000)).alias("text"))
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    found = phrases.collocations(texts.mapInArrow(watched, texts.schema)).collect()
+    assert [(r.phrase[:9], r.a, r.n) for r in found] == [("two words", 600, 1800)]
+    assert large.value == 0 and spark.conf.get(name, None) == before
+
+
 def test_trie_holds_exactly_its_sequences():
     draw = np.random.default_rng(1)
     length = draw.integers(1, 5, 3000)
